@@ -1,7 +1,8 @@
 """Streaming event counts: e-mail events per type and recharge totals per channel.
 
 Arriving files are read as a stream. Each micro-batch is cleaned, repeats of an id are
-dropped with state bounded by an event-time watermark on the arrival time, and rows that
+dropped with state bounded by an event-time watermark on the arrival time (cast to
+a zoned timestamp in the UTC session, as watermarks require), and rows that
 arrived too long after they happened are split off. Counted rows and late rows are written
 per batch id with overwrite, so a batch replayed after a restart replaces its own output.
 Daily totals are then an aggregate over the counted rows, which keeps exact distinct counts
@@ -50,8 +51,10 @@ def email_event_stream(
     ev = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
         .withColumn("event_type", lower_code("event_type"))
-        .withWatermark("received_at", dedup_delay)
-        .dropDuplicates(["event_id", "received_at"])
+        .withColumn("_arrived", F.col("received_at").cast("timestamp"))
+        .withWatermark("_arrived", dedup_delay)
+        .dropDuplicates(["event_id", "_arrived"])
+        .drop("_arrived")
         .withColumn("_late", F.col("received_at") > F.col("event_ts") + F.expr(f"INTERVAL {late_after}"))
     )
     return _start(ev, SplitBatchWriter(counted_root, late_root), checkpoint)
@@ -76,8 +79,10 @@ def recharge_stream(
         .withColumn("day", parse_day_key("day_key"))
         .filter(F.col("day").isNotNull())
         .withColumn("channel", channel_code("channel"))
-        .withWatermark("loaded_at", dedup_delay)
-        .dropDuplicates(["recharge_id", "loaded_at"])
+        .withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
+        .withWatermark("_arrived", dedup_delay)
+        .dropDuplicates(["recharge_id", "_arrived"])
+        .drop("_arrived")
         .withColumn("_late", F.col("loaded_at") > F.col("recharge_ts") + F.expr(f"INTERVAL {late_after}"))
     )
     return _start(r, SplitBatchWriter(counted_root, late_root), checkpoint)

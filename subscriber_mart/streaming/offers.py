@@ -66,9 +66,10 @@ class DropBatchWriter:
 
 def consume_drops(
     spark: SparkSession, inbox: str, schema: T.StructType, staged_root: str, archive_root: str, checkpoint: str,
-    writer: DropBatchWriter | None = None, retire_to: str | None = None,
+    writer: DropBatchWriter | None = None, retire_to: str | None = None, files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Starts the drop ingest over the CSV files arriving in ``inbox``, one file per batch, and
+    """Starts the drop ingest over the CSV files arriving in ``inbox`` (``files_per_batch`` files
+    per micro-batch, one by default), and
     returns the running query (``trigger(availableNow=True)``: it stops once every file seen
     at start has been consumed).
 
@@ -77,7 +78,7 @@ def consume_drops(
     checkpoint alone keeps them from being consumed again.
     """
     writer = writer or DropBatchWriter(staged_root, archive_root)
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("maxFilesPerTrigger", files_per_batch)
     if retire_to:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", retire_to)
     lines = reader.csv(inbox)
