@@ -127,8 +127,9 @@ WITH {STAGED_CTE},
 base AS (SELECT subscriber_id FROM staged WHERE segment = 'FIXED' AND snap_day = (SELECT max(snap_day) FROM staged WHERE segment = 'FIXED')),
 r AS (SELECT DISTINCT response_id, subscriber_id, contact_ts, {sql_upper('outcome')} AS outcome FROM campaign_responses
       WHERE subscriber_id IS NOT NULL AND contact_ts < TIMESTAMP '2026-11-02 00:00:00'),
+k AS (SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY contact_ts DESC, response_id DESC) AS rn FROM r),
 s AS (SELECT subscriber_id, count(*) AS responses, max(contact_ts) AS last_contact_ts,
-             arg_max(outcome, (contact_ts, response_id)) AS last_outcome FROM r GROUP BY 1)
+             max(outcome) FILTER (WHERE rn = 1) AS last_outcome FROM k GROUP BY 1)
 SELECT b.subscriber_id, coalesce(s.responses, 0) AS responses, s.last_contact_ts, s.last_outcome
 FROM base b LEFT JOIN s USING (subscriber_id)"""
 
