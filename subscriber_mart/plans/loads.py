@@ -30,8 +30,10 @@ def email_event_copy(spark: SparkSession, root: str, days=EVENT_LOAD_DAYS) -> Da
     event day. The result equals one full load."""
     events = read_table(spark, root, "email_activity").select(*EVENT_COLUMNS).withColumn("event_type", lower_code("event_type"))
     events = events.withColumn("event_day", F.to_date("event_ts"))
-    target = posixpath.join(run_folder(spark, "email_events"), "events")
-    out = increments.daily_increments(spark, events, target, "received_at", "event_id", "event_day", days[0], days[1], events.schema)
+    run = run_folder(spark, "email_events")
+    arrived = increments.stage_by_day(events.withColumn("_arrival", F.to_date("received_at")), posixpath.join(run, "arrivals"), "_arrival", "event_id")
+    target = posixpath.join(run, "events")
+    out = increments.daily_increments(spark, arrived, target, "received_at", "event_id", "event_day", days[0], days[1], events.schema, "_arrival", unique=True)
     return out.select(*EVENT_COLUMNS)
 
 
@@ -76,12 +78,15 @@ RELOAD_WINDOW = 7
 
 def recharge_late_reload(spark: SparkSession, root: str, window: int = RELOAD_WINDOW, days=RELOAD_DAYS) -> DataFrame:
     """Runs the daily recharge load with a look-back: each load replaces the last ``window``
-    days with the rows visible by then, so rows landing late for loaded days are kept."""
+    days with the rows visible by then, so rows landing late for loaded days are kept. The lake
+    is first laid out by day once, so each load reads only the days it replaces."""
     src = valid_recharges(read_table(spark, root, "recharge_events"), ["subscriber_id", "amount", "channel", "loaded_at"])
-    target = posixpath.join(run_folder(spark, "recharge_reload"), "history")
+    run = run_folder(spark, "recharge_reload")
+    src = increments.stage_by_day(src, posixpath.join(run, "lake_by_day"), "day", "recharge_id")
+    target = posixpath.join(run, "history")
     day = days[0]
     while day <= days[1]:
-        increments.reload_recent_days(spark, src, target, "day", "recharge_id", _dt.datetime.combine(day, RELOAD_TIME), window, day == days[0])
+        increments.reload_recent_days(spark, src, target, "day", "recharge_id", _dt.datetime.combine(day, RELOAD_TIME), window, day == days[0], unique=True)
         day += _dt.timedelta(days=1)
     schema = T.StructType([src.schema[c] for c in ("recharge_id", "subscriber_id", "amount", "channel", "loaded_at", "day")])
     return storage.read_parquet(spark, target, schema).select("recharge_id", "subscriber_id", "day", "amount", "channel", "loaded_at")

@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from subscriber_mart.sources import storage
 
 
+def stage_by_day(df: DataFrame, path: str, day_col: str, id_col: str) -> DataFrame:
+    """Writes ``df`` once per ``id_col`` to ``path`` partitioned by ``day_col`` and reads it back.
+
+    Repeated loads over a long history then read only the days they touch (partition
+    pruning) instead of scanning and de-duplicating the whole source every time.
+    """
+    df.dropDuplicates([id_col]).write.mode("errorifexists").partitionBy(day_col).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_max(spark: SparkSession, path: str, col: str, schema) -> object:
     """Greatest ``col`` of the table at ``path`` (NULL for a missing or empty table): one row to the driver."""
     row = storage.read_parquet(spark, path, schema).agg(F.max(col).alias("m")).first()
@@ -44,7 +54,7 @@ def append_increment(
 
 def daily_increments(
     spark: SparkSession, source: DataFrame, target: str, ts_col: str, id_col: str, partition_col: str,
-    first: _dt.date, last: _dt.date, schema,
+    first: _dt.date, last: _dt.date, schema, arrival_col: str | None = None, unique: bool = False,
 ) -> DataFrame:
     """Runs one increment per day ``D`` from ``first`` to ``last``: a load at ``D`` sees rows that
     arrived before ``D + 1`` and copies those after the target's watermark.
@@ -52,7 +62,9 @@ def daily_increments(
     The watermark is read from the target once. The latest arrival of each day comes from one
     small aggregate (a row per arrival day), so every later watermark is known up front and
     each load is a single append of the rows between two watermarks; a day that brings
-    nothing new writes nothing. Returns the target.
+    nothing new writes nothing. With ``arrival_col`` (the arrival day of ``ts_col``, a partition
+    column of ``source``) each load reads only the arrival days it copies; ``unique`` says the
+    source already holds each id once, which saves a shuffle per load. Returns the target.
     """
     watermark = table_max(spark, target, ts_col, schema)
     arrivals = source.groupBy(F.to_date(ts_col).alias("_day")).agg(F.max(ts_col).alias("_last"))
@@ -66,16 +78,23 @@ def daily_increments(
             i += 1
         if seen is not None and seen != watermark:
             inc = source.filter(F.col(ts_col) <= F.lit(seen))
+            if arrival_col:
+                inc = inc.filter(F.col(arrival_col) <= F.lit(seen.date()))
             if watermark is not None:
                 inc = inc.filter(F.col(ts_col) > F.lit(watermark))
-            storage.append_rows(inc.dropDuplicates([id_col]), target, [partition_col])
+                if arrival_col:
+                    inc = inc.filter(F.col(arrival_col) >= F.lit(watermark.date()))
+            if arrival_col:
+                inc = inc.drop(arrival_col)
+            storage.append_rows(inc if unique else inc.dropDuplicates([id_col]), target, [partition_col])
             watermark = seen
         day += _dt.timedelta(days=1)
     return storage.read_parquet(spark, target, schema)
 
 
 def reload_recent_days(
-    spark: SparkSession, source: DataFrame, target: str, day_col: str, id_col: str, load_ts: _dt.datetime, days: int, first_load: bool
+    spark: SparkSession, source: DataFrame, target: str, day_col: str, id_col: str, load_ts: _dt.datetime, days: int, first_load: bool,
+    unique: bool = False,
 ) -> None:
     """One load at ``load_ts``: the rows visible by then (``loaded_at <= load_ts``) replace the
     target's days ``L - days`` to ``L - 1``; the first load also backfills every earlier day."""
@@ -84,5 +103,4 @@ def reload_recent_days(
     window = visible.filter(F.col(day_col) < F.lit(load_day))
     if not first_load:
         window = window.filter(F.col(day_col) >= F.lit(load_day - _dt.timedelta(days=days)))
-    window = window.dropDuplicates([id_col])
-    storage.land_table(window, target, day_col)
+    storage.land_table(window if unique else window.dropDuplicates([id_col]), target, day_col)
