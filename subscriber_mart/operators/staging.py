@@ -24,13 +24,21 @@ def normalise_snapshot(df: DataFrame, day_col: str = "snap_key") -> DataFrame:
     )
 
 
-def stage_subscribers(df: DataFrame, key: str = "subscriber_id", day_col: str = "snap_key") -> DataFrame:
+def stage_subscribers(df: DataFrame, key: str = "subscriber_id", day_col: str = "snap_key", columns=None) -> DataFrame:
     """One row per ``key`` and snapshot day, keeping the latest load of each.
 
     Rows whose day key is not a real date are dropped, exact repeats collapse and segment
     and status come out trimmed and upper-cased (empty is NULL). The rows are clustered by
     ``key``, so later windows and joins on the subscriber reuse this shuffle.
+
+    ``columns`` names the extra columns a caller needs; only those (with the key, day, load
+    time, segment, status, plan and balance) are read and shuffled, which matters when the
+    snapshot carries long text such as names.
     """
+    if columns is not None:
+        base = [key, day_col, "loaded_at", "segment", *_TIE_BREAK]
+        keep = list(dict.fromkeys(base + [c for c in columns if c != "snap_day"]))
+        df = df.select(*[c for c in keep if c in df.columns])
     norm = normalise_snapshot(df, day_col).filter(F.col("snap_day").isNotNull())
     order = [F.col("loaded_at").desc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in _TIE_BREAK + _DETERMINISM if c in norm.columns]

@@ -18,9 +18,10 @@ NOW = _dt.datetime(2026, 11, 1, 14, 0, 0)
 CUTOFF = "15:00"
 
 
-def staged(spark: SparkSession, root: str) -> DataFrame:
-    """The lake snapshot staged: one row per subscriber and snapshot day."""
-    return stage_subscribers(read_table(spark, root, "base_snapshot"))
+def staged(spark: SparkSession, root: str, columns=()) -> DataFrame:
+    """The lake snapshot staged: one row per subscriber and snapshot day, with segment, status,
+    plan and balance plus the named ``columns`` (all columns when ``columns`` is None)."""
+    return stage_subscribers(read_table(spark, root, "base_snapshot"), columns=None if columns is None else list(columns))
 
 
 def lake_marks(spark: SparkSession, root: str) -> DataFrame:

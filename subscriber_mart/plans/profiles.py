@@ -32,7 +32,7 @@ def rate_plan_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def fixed_postpaid_account_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Fixed-line subscribers of the latest fixed snapshot with their account's postpaid lines and balance."""
-    stg = staged(spark, root)
+    stg = staged(spark, root, ["account_id"])
     fixed = latest_segment_rows(stg, "FIXED")
     day = fixed.select(F.col("snap_day").alias("_d")).distinct()
     postpaid = stg.filter(F.col("segment") == "POSTPAID").join(F.broadcast(day), F.col("snap_day") == F.col("_d"), "left_semi")

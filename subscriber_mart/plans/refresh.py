@@ -119,7 +119,7 @@ def fixed_line_refresh(spark: SparkSession, root: str, as_of: _dt.date = AS_OF)
     """Daily fixed-line refresh: staged snapshot with contingency, postpaid account data, scores
     and responses, published as the FIXED mart; churn and mail engagement written alongside."""
     paths = _run_paths(spark, "fixed_refresh", root)
-    stg = staged(spark, root)
+    stg = staged(spark, root, ["account_id"])
     profile = fixed_profile(spark, root, stg, as_of)
     day = profile.agg(F.max("data_dt")).first()[0] or as_of
     history.detect_churn(stg.filter(F.col("segment") == "FIXED")).write.parquet(posixpath.join(paths["side"], "churn"))
@@ -150,7 +150,7 @@ def postpaid_campaign_refresh(spark: SparkSession, root: str) -> DataFrame:
     if last is not None:
         load_feedback_day(spark, lines, "POSTPAID", last, fb)
     schema = T.StructType([lines.schema[c] for c in HISTORY_COLUMNS])
-    profile = postpaid_profile(spark, root, staged(spark, root), storage.read_parquet(spark, fb["history"], schema))
+    profile = postpaid_profile(spark, root, staged(spark, root, ["account_id"]), storage.read_parquet(spark, fb["history"], schema))
     day = profile.agg(F.max("data_dt")).first()[0] or AS_OF
     return _publish(spark, paths["mart"], paths["mart_history"], profile, "POSTPAID", day)
 
@@ -160,7 +160,7 @@ def postpaid_plan_refresh(spark: SparkSession, root: str, backup_day: _dt.date =
     upsert, status history and plan changes, publication, then backups. Returns one row per
     output with its row count."""
     paths = _run_paths(spark, "postpaid_plans", root)
-    stg = staged(spark, root).filter(F.col("segment") == "POSTPAID")
+    stg = staged(spark, root, ["account_id"]).filter(F.col("segment") == "POSTPAID")
     feed = read_table(spark, root, "rate_plans")
     dim = rate_plans.plan_dimension(feed)
     current = read_table(spark, root, "mart_current").filter(upper_code("susc_mkt") == "POSTPAID").select(
@@ -197,7 +197,7 @@ def daily_refresh_entry(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
     """
     decision = segment_refresh_decision(spark, root, as_of, now, cutoff).collect()
     paths = _run_paths(spark, "daily_refresh", root)
-    stg = staged(spark, root)
+    stg = staged(spark, root, ["account_id"])
     records = []
     for d in decision:
         seg, action = d["segment"], d["action"]

@@ -27,7 +27,7 @@ def with_snap_day(df: DataFrame) -> DataFrame:
 
 def subscriber_staging(spark: SparkSession, root: str) -> DataFrame:
     """One clean row per subscriber and snapshot day, with normalised segment and status."""
-    return staged(spark, root).select(
+    return staged(spark, root, ["account_id", "msisdn", "data_usage_mb", "customer_name"]).select(
         "subscriber_id", "snap_day", "account_id", "msisdn", "segment", "status", "plan_id", "balance",
         "data_usage_mb", "customer_name", "loaded_at",
     )
