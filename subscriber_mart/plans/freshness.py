@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from subscriber_mart import SEGMENTS
 from subscriber_mart.functions.dates import parse_day_key, past_cutoff
-from subscriber_mart.functions.text import upper_code
 from subscriber_mart.operators import freshness as fr
 from subscriber_mart.operators.staging import filter_segment
 from subscriber_mart.plans.common import AS_OF, CUTOFF, NOW, lake_marks, mart_marks, sql_day_key, sql_upper

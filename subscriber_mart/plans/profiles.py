@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.text import upper_code
-from subscriber_mart.operators import rate_plans, recharges, responses, scores
+from subscriber_mart.operators import rate_plans, recharges, scores
 from subscriber_mart.operators.enrichment import account_postpaid, assemble_profile
 from subscriber_mart.operators.mart import MART_COLUMNS, stamp_history, upsert_subscribers
 from subscriber_mart.plans.activity import latest_segment_rows

@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscriber_mart.functions.files import delivery_name
 from subscriber_mart.functions.text import upper_code
 from subscriber_mart.operators import email, history, rate_plans, responses, scores
 from subscriber_mart.operators.enrichment import account_postpaid, assemble_profile
 from subscriber_mart.operators.mart import MART_COLUMNS, stamp_history, upsert_subscribers
 from subscriber_mart.plans.activity import latest_segment_rows
-from subscriber_mart.plans.common import AS_OF, CUTOFF, NOW, STAGED_CTE, sql_upper, staged
+from subscriber_mart.plans.common import AS_OF, CUTOFF, NOW, sql_upper, staged
 from subscriber_mart.plans.freshness import segment_refresh_decision
 from subscriber_mart.plans.profiles import churn_scores, land_mart, prepaid_profile
 from subscriber_mart.plans.snapshots import with_snap_day
-from subscriber_mart.session import checkpoint_root, run_folder
+from subscriber_mart.session import run_folder
 from subscriber_mart.sources import storage
 from subscriber_mart.sources.tables import read_table
 

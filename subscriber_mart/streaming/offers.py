@@ -1,8 +1,8 @@
 """Offer drop ingest: each arriving drop file is consumed exactly once.
 
 The file stream's checkpoint records which files were taken. Each micro-batch holds one
-file; it is first staged (ranked offers), then archived, and only then may the file be
-retired from the inbox. ``foreachBatch`` runs at least once, so both writes replace whole
+file by default; its lines are first staged (ranked offers), then archived, and only then may
+the file be retired from the inbox. ``foreachBatch`` runs at least once, so both writes replace whole
 partitions keyed by the drop file: a batch replayed after a failure rewrites the same rows
 instead of adding a second copy.
 """
