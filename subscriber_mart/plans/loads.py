@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subscriber_mart.functions.dates import parse_day_key
 from subscriber_mart.functions.text import lower_code
 from subscriber_mart.operators import freshness as fr
 from subscriber_mart.operators.recharges import valid_recharges
@@ -50,13 +51,15 @@ def recharge_history_sync(spark: SparkSession, root: str, cutoff_key: int = SYNC
     the rows appended by the first sync.
     """
     lake = valid_recharges(read_table(spark, root, "recharge_events")).select(*RECHARGE_COLUMNS, "day_key")
+    # A max is the same with or without repeated lines, so the lag check skips the de-duplication.
+    lake_days = read_table(spark, root, "recharge_events").select(parse_day_key("day_key").alias("day")).filter(F.col("day").isNotNull())
     target = posixpath.join(run_folder(spark, "recharge_sync"), "landing")
     storage.land_table(lake.filter(F.col("day_key") <= F.lit(cutoff_key)).select(*RECHARGE_COLUMNS), target, "day")
     schema = T.StructType([lake.schema[c] for c in RECHARGE_COLUMNS])
     before = None
     for _ in range(2):
         landing = storage.read_parquet(spark, target, schema)
-        marks = fr.max_watermark(lake, "day", "source_through").crossJoin(fr.max_watermark(landing, "day", "target_through"))
+        marks = fr.max_watermark(lake_days, "day", "source_through").crossJoin(fr.max_watermark(landing, "day", "target_through"))
         caught_up, lag = fr.replication_lag(F.col("source_through"), F.col("target_through"))
         check = marks.select("source_through", "target_through", caught_up.alias("caught_up"), lag.alias("lag_days")).first()
         if before is None:
