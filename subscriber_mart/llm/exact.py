@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.tables import saved, table
+from subscriber_mart.llm.tables import saved, small, table
 
 #: Copies of one text that a single slice may hold on average.
 SLICE_ROWS = 1_000
@@ -32,11 +32,11 @@ def mark_duplicates(docs: DataFrame, text: Column | None = None, keep: str = "sm
     rows = docs.withColumn("_hash", F.xxhash64(content)).withColumn("_head", F.substring(content, 1, 16))
 
     # Texts with more copies than a slice holds: at most one for every slice_rows rows.
-    frequent = (docs.select(F.xxhash64(content).alias("_hash")).groupBy("_hash").count()
-                .filter(F.col("count") > slice_rows)
-                .select("_hash", F.ceil(F.col("count") / slice_rows).alias("_slices")))
+    frequent = saved(docs.select(F.xxhash64(content).alias("_hash")).groupBy("_hash").count()
+                     .filter(F.col("count") > slice_rows)
+                     .select("_hash", F.ceil(F.col("count") / slice_rows).alias("_slices")), "frequent-texts")
     spread = F.when(F.col("_slices").isNotNull(), F.pmod(F.xxhash64("doc_id"), "_slices")).otherwise(F.lit(0))
-    rows = rows.join(frequent, "_hash", "left").withColumn("_slice", spread)
+    rows = rows.join(small(frequent), "_hash", "left").withColumn("_slice", spread)
 
     # Splitters are sampled from a short prefix and the hash, never from whole texts.
     dealt = rows.repartitionByRange("_head", "_hash", "_slice")
