@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.llm import contamination, exact, mixing, near, quality
-from subscriber_mart.llm.tables import saved, table, word_count
+from subscriber_mart.llm.tables import saved, small, table, word_count
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    return docs.join(near.near_duplicates(docs).filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = saved(near.near_duplicates(docs).filter("doc_id != component_id").select("doc_id"), "near-copies")
+    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
