@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.tables import saved, small, table
+from subscriber_mart.llm.tables import map_texts, saved, small, table
 from subscriber_mart.llm.words import blocks
 from subscriber_mart.session import run_folder
 
@@ -102,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.write(struct.pack("<II", SKIPPABLE, len(footer)) + footer)
             out.close()
 
-    return saved(rows.mapInArrow(write, INDEX), "archive-index")
+    return saved(map_texts(rows, write, INDEX), "archive-index")
 
 
 def frame_places(file: pa.NativeFile) -> list[tuple[int, int]]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.tables import table
+from subscriber_mart.llm.tables import map_texts, table
 from subscriber_mart.llm.words import blocks, hash_words, mix, runs, text_of
 
 #: Share of an item's words that may be changed, left out or added.
@@ -75,7 +75,7 @@ def mark_quotes(docs: DataFrame, items: DataFrame) -> DataFrame:
     marked = docs.drop("quotes").withColumn("quotes", F.array().cast("array<struct<item_id:long,edits:long,first_word:long>>"))
     for i in range(portions):
         part = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(portions)) == i).select(F.col("item_id").cast("long"), "text").toArrow()
-        marked = marked.mapInArrow(finder(part), marked.schema)
+        marked = map_texts(marked, finder(part), marked.schema)
     return marked
 
 

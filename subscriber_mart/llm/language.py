@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.tables import saved, table
+from subscriber_mart.llm.tables import map_texts, saved, table
 from subscriber_mart.llm.words import blocks, hash_words, mix
 
 CLASSES = 32
@@ -96,7 +96,7 @@ def average(band: pa.Table) -> pa.Table:
 def train(docs: DataFrame) -> np.ndarray:
     """Class weights learned from every text of ``docs``."""
     tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    bands = docs.select("text").coalesce(tasks).mapInArrow(learn, "band long, weights binary, seen binary")
+    bands = map_texts(docs.select("text").coalesce(tasks), learn, "band long, weights binary, seen binary")
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     for r in bands.groupBy("band").applyInArrow(average, "band long, weights binary").collect():
         weights[r.band:r.band + BAND] = np.frombuffer(r.weights, np.float32).reshape(BAND, CLASSES)
@@ -131,7 +131,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = marked.filter("not held_out").select("text")
-    counts = saved(training.mapInArrow(count_words, "word long, class int, n long")
+    counts = saved(map_texts(training, count_words, "word long, class int, n long")
                    .groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "word-counts")
     sizes = {r["class"]: (r.n, r.words) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     total = sum(n for n, _ in sizes.values())
@@ -169,7 +169,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 "times": pa.ListArray.from_arrays(ends, pa.array(times))})
             row += batch.num_rows
 
-    rows = saved(marked.mapInArrow(scored, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+    rows = saved(map_texts(marked, scored, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
                                    "score double, rare array<long>, times array<long>"), "text-scores")
     others = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
     found = others.join(counts.filter(F.col("n") <= total / FREQUENT), "word").groupBy(F.col("row").alias("_row")).agg(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.llm.components import connected
-from subscriber_mart.llm.tables import saved, small, table
+from subscriber_mart.llm.tables import map_texts, saved, small, table
 from subscriber_mart.llm.words import blocks, hash_words, mix, runs
 
 SHINGLE = 5
@@ -141,9 +141,10 @@ def pair_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     few = members.filter(F.col("sets") <= FEW)
     pairs = (few.select("signature", F.col("node").alias("a")).join(few.select("signature", F.col("node").alias("b")), "signature").filter("a < b")
              .groupBy("a", "b").count().filter(F.col("count") >= AGREE))
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    sides = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+            .select("a", "b", "text_a", "text_b"))
+    return map_texts(sides, compare, "a long, b long")
 
 
 def cluster_links(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     empty one.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    rows = saved(keyed.mapInArrow(describe, "row long, doc_id long, text_key long, signatures array<long>, "
+    rows = saved(map_texts(keyed, describe, "row long, doc_id long, text_key long, signatures array<long>, "
                                   "n long, set_a long, set_b long, spare_0 long, spare_1 long"), "near-rows")
     classes = saved(rows.filter("n > 0").groupBy("set_a", "set_b").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("low_id"), F.first("signatures").alias("signatures"),

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_mart.llm.tables import schema_with, table
+from subscriber_mart.llm.tables import map_texts, schema_with, table
 from subscriber_mart.llm.words import blocks
 
 KINDS = ("email", "ip", "card", "phone")
@@ -155,7 +155,7 @@ def find_personal(docs: DataFrame) -> DataFrame:
             yield batch
 
     kept = docs.drop(*NAMES)
-    return kept.mapInArrow(search, schema_with(kept, ", ".join(f"{n} {'string' if n in NAMES[-2:] else 'long'}" for n in NAMES)))
+    return map_texts(kept, search, schema_with(kept, ", ".join(f"{n} {'string' if n in NAMES[-2:] else 'long'}" for n in NAMES)))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

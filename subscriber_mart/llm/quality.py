@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.tables import schema_with, small, table
+from subscriber_mart.llm.tables import map_texts, schema_with, small, table
 from subscriber_mart.llm.words import blocks, hash_words, mix
 
 BUCKETS = 1 << 18
 #: Labelled documents to learn from at most, and how many of them one shard learns from.
-SAMPLE_DOCS, SHARD_DOCS = 20_000, 5_000
+SAMPLE_DOCS, SHARD_DOCS = 20_000, 2_500
 PASSES = 5
 #: Score from which a document counts as good.
 GOOD = 0.3
@@ -50,7 +50,7 @@ def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, first = ngrams(batch.column("text"))
         for i, label in enumerate(batch.column("label").to_pylist()):
             at, share = np.unique(found[first[i]:first[i + 1]], return_counts=True)
-            at = np.append(at, BUCKETS)
+            at = np.append(at, np.int32(BUCKETS))
             examples.append((at, np.append(share / max(1, first[i + 1] - first[i]), 1.0).astype(np.float32), label))
     for at, x, label in examples * PASSES:
         w = np.where(np.abs(z[at]) > l1, -(z[at] - np.sign(z[at]) * l1) / ((beta + np.sqrt(n[at])) / alpha + l2), 0)
@@ -72,8 +72,7 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> np.ndarray:
     rows = known.count()
     chosen = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int(min(1, sample_docs / max(1, rows)) * (1 << 30)))
     shards = max(1, min(rows, sample_docs) // SHARD_DOCS)
-    found = (chosen.select("text", F.col("label").cast("double").alias("label")).repartition(shards)
-             .mapInArrow(learn, "docs long, weights binary").collect())
+    found = map_texts(chosen.select("text", F.col("label").cast("double").alias("label")).repartition(shards), learn, "docs long, weights binary").collect()
     if not found:
         return np.zeros(BUCKETS + 1, np.float32)
     return np.average([np.frombuffer(r.weights, np.float32) for r in found], axis=0, weights=[r.docs for r in found]).astype(np.float32)
@@ -89,7 +88,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             yield batch.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30)))))
 
     kept = docs.drop("score")
-    return kept.mapInArrow(scored, schema_with(kept, "score double"))
+    return map_texts(kept, scored, schema_with(kept, "score double"))
 
 
 def labelled(spark: SparkSession, root: str, kept_out: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from subscriber_mart.session import run_folder
 
 #: White space that separates words: space and the control characters tab to carriage return.
 SPACE = "\\x20\\x09-\\x0D"
+#: Rows that a Python task holds at a time.
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,6 +44,12 @@ def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def map_texts(df: DataFrame, task: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` in batches of at most BATCH_ROWS rows, as texts are much larger than usual columns."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return df.mapInArrow(task, schema)
+
+
 def schema_with(df: DataFrame, more: str) -> StructType:
     """The columns of ``df`` followed by those that ``more`` declares."""
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.tables import schema_with, table
+from subscriber_mart.llm.tables import map_texts, schema_with, table
 from subscriber_mart.llm.words import blocks
 
 SPACE = "▁"
@@ -81,7 +81,7 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
             yield batch.append_column("n_tokens", pa.array(counts, pa.int64()))
 
     kept = docs.drop("n_tokens")
-    return kept.mapInArrow(counted, schema_with(kept, "n_tokens long"))
+    return map_texts(kept, counted, schema_with(kept, "n_tokens long"))
 
 
 def document_tokens(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
