@@ -42,23 +42,23 @@ def mark_duplicates(docs: DataFrame, text: Column | None = None, keep: str = "sm
     dealt = rows.repartitionByRange("_head", "_hash", "_slice")
     best = F.col("doc_id").asc_nulls_last() if keep == "smallest" else F.col("doc_id").desc_nulls_last()
     equal = W.partitionBy("_head", "_hash", "_slice", content).orderBy(best)
-    whole = equal.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    everyone = equal.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     compared = saved(
         dealt.withColumns({
-            "_rank": F.row_number().over(equal), "keep_id": F.first("doc_id").over(whole),
-            "group_size": F.count(F.lit(1)).over(whole), "text_sha256": F.sha2(content, 256),
+            "_rank": F.row_number().over(equal), "keep_id": F.first("doc_id").over(everyone),
+            "group_size": F.count(F.lit(1)).over(everyone), "text_sha256": F.sha2(content, 256),
         }).drop("_head", "_hash"), "content-sort")
 
     # Slices of one text are merged by its digest; only frequent texts take part.
     leader = F.struct(F.col("keep_id").isNull(), F.col("keep_id") if keep == "smallest" else -F.col("keep_id"), "_slice")
     merged = (compared.filter("_slices is not null and _rank = 1").groupBy(F.col("text_sha256").alias("_digest"))
               .agg(F.min_by(F.struct("keep_id", "_slice"), leader).alias("_best"), F.sum("group_size").alias("_size")))
-    sliced = F.when(F.col("_slices").isNotNull(), F.col("text_sha256"))
-    return (compared.join(merged, sliced == F.col("_digest"), "left")
-            .withColumn("kept", (F.col("_rank") == 1) & (F.col("_digest").isNull() | (F.col("_best._slice") == F.col("_slice"))))
-            .withColumn("keep_id", F.when(F.col("_digest").isNull(), F.col("keep_id")).otherwise(F.col("_best.keep_id")))
-            .withColumn("group_size", F.coalesce("_size", "group_size"))
-            .select(*docs.columns, "keep_id", "group_size", "kept", "text_sha256"))
+    whole = compared.filter("_slices is null").withColumn("kept", F.col("_rank") == 1)
+    sliced = (compared.filter("_slices is not null").join(merged, F.col("text_sha256") == F.col("_digest"))
+              .withColumn("kept", (F.col("_rank") == 1) & (F.col("_best._slice") == F.col("_slice")))
+              .withColumn("keep_id", F.col("_best.keep_id")).withColumn("group_size", F.col("_size")))
+    result = [*docs.columns, "keep_id", "group_size", "kept", "text_sha256"]
+    return whole.select(result).union(sliced.select(result))
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -104,7 +104,7 @@ def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of every n words in a row, in order; texts are told apart by the caller."""
     out = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
     for i in range(n):
-        out = out * np.uint64(BASE) + hashes[i:len(hashes) - n + 1 + i]
+        out = out * np.uint64(BASE) + hashes[i:i + len(out)]
     return mix(out)
 
 
