@@ -1,11 +1,10 @@
 """Streaming event counts: e-mail events per type and recharge totals per channel.
 
-Arriving files are read as a stream. Each micro-batch is cleaned, repeats of an id are
-dropped with state bounded by an event-time watermark on the arrival time (cast to
-a zoned timestamp in the UTC session, as watermarks require), and rows that
-arrived too long after they happened are split off. Counted rows and late rows are written
+Arriving files are read as a stream. Each micro-batch is cleaned, and rows that arrived too
+long after they happened are split off. The stream keeps no state, so a file that turns up
+any number of batches late is still counted or set aside, never lost. Counted rows and late rows are written
 per batch id with overwrite, so a batch replayed after a restart replaces its own output.
-Daily totals are then an aggregate over the counted rows, which keeps exact distinct counts
+Daily totals are then an aggregate over the counted rows, which counts each id once
 without holding every id of a day in streaming state.
 """
 
@@ -44,17 +43,13 @@ def _start(stream: DataFrame, writer: SplitBatchWriter, checkpoint: str) -> Stre
 
 def email_event_stream(
     spark: SparkSession, inbox: str, schema: T.StructType, counted_root: str, late_root: str, checkpoint: str,
-    late_after: str = "72 hours", dedup_delay: str = "1 day", files_per_batch: int = 1,
+    late_after: str = "72 hours", files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Streams e-mail events arriving in ``inbox`` (Parquet files in arrival order). An event is
     late when it arrives more than ``late_after`` after it happened; each event id counts once."""
     ev = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
         .withColumn("event_type", lower_code("event_type"))
-        .withColumn("_arrived", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrived", dedup_delay)
-        .dropDuplicates(["event_id", "_arrived"])
-        .drop("_arrived")
         .withColumn("_late", F.col("received_at") > F.col("event_ts") + F.expr(f"INTERVAL {late_after}"))
     )
     return _start(ev, SplitBatchWriter(counted_root, late_root), checkpoint)
@@ -69,7 +64,7 @@ def email_daily_counts(counted: DataFrame) -> DataFrame:
 
 def recharge_stream(
     spark: SparkSession, inbox: str, schema: T.StructType, counted_root: str, late_root: str, checkpoint: str,
-    late_after: str = "48 hours", dedup_delay: str = "1 day", files_per_batch: int = 1,
+    late_after: str = "48 hours", files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Streams recharges as they land in ``inbox`` (Parquet files in load order). Only real day
     keys count, each recharge id once; a row landing more than ``late_after`` after its top-up
@@ -79,10 +74,6 @@ def recharge_stream(
         .withColumn("day", parse_day_key("day_key"))
         .filter(F.col("day").isNotNull())
         .withColumn("channel", channel_code("channel"))
-        .withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("_arrived", dedup_delay)
-        .dropDuplicates(["recharge_id", "_arrived"])
-        .drop("_arrived")
         .withColumn("_late", F.col("loaded_at") > F.col("recharge_ts") + F.expr(f"INTERVAL {late_after}"))
     )
     return _start(r, SplitBatchWriter(counted_root, late_root), checkpoint)
