@@ -86,7 +86,8 @@ def _publish(spark: SparkSession, mart_root: str, history_root: str, profile: Da
     history copy of the published rows; returns them."""
     storage.reload_segment(profile.withColumn("susc_mkt", F.lit(segment)), mart_root, "mart_segment", segment)
     published = spark.read.option("mergeSchema", "true").parquet(mart_root).filter(F.col("mart_segment") == F.lit(segment))
-    storage.land_table(stamp_history(published.select(*MART_COLUMNS), day), history_root, "history_day")
+    copy = stamp_history(published.select(*MART_COLUMNS), day).withColumn("mart_segment", F.lit(segment))
+    storage.land_table(copy, history_root, "mart_segment", "history_day")
     return published.drop("mart_segment")
 
 
@@ -182,7 +183,9 @@ def postpaid_plan_refresh(spark: SparkSession, root: str, backup_day: _dt.date =
     counts.append(("published_postpaid", published.count()))
     for b in backups:
         r = b.first()
-        counts.append((f"backup_{r['table_name']}", int(r["backup_rows"]) if r["matches"] else -1))
+        if not r["matches"]:
+            raise RuntimeError(f"the backup of {r['table_name']} differs from its source")
+        counts.append((f"backup_{r['table_name']}", int(r["backup_rows"])))
     return spark.createDataFrame(counts, "output string, rows long")
 
 
@@ -207,7 +210,7 @@ def daily_refresh_entry(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
                 snap = with_snap_day(read_table(spark, root, "base_snapshot")).filter(
                     (upper_code("segment") == seg) & (F.col("snap_day") == F.lit(d["source_through"]))
                 )
-                storage.land_table(snap, paths["landing"], "snap_day")
+                storage.land_table(snap.withColumn("landed_segment", F.lit(seg)), paths["landing"], "landed_segment", "snap_day")
             if seg == "FIXED":
                 profile = fixed_profile(spark, root, rows, as_of)
             elif seg == "POSTPAID":

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from subscriber_mart.functions.checksum import table_checksum
 
 
-def land_table(df: DataFrame, target: str, day_col: str) -> None:
-    """Writes ``df`` into ``target`` partitioned by ``day_col``, replacing only the days present.
+def land_table(df: DataFrame, target: str, *partition_cols: str) -> None:
+    """Writes ``df`` into ``target`` partitioned by its day column, replacing only the days present.
+    Where segments share the table, they come first, and only their own days are replaced.
 
     Dynamic partition overwrite: a rerun for a day replaces that day, other days stay, and a
     day without source rows writes nothing.
@@ -25,7 +26,7 @@ def land_table(df: DataFrame, target: str, day_col: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
+        .partitionBy(*partition_cols)
         .parquet(target)
     )
 
