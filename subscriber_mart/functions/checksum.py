@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 
 def row_hash(df: DataFrame) -> Column:
-    """64-bit hash over every column value of a row, NULLs included by position."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    """64-bit hash over every column value of a row. The hash skips NULLs, so each column's
+    nullness is hashed too: a value that moves to a neighbouring NULL column changes it."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return F.xxhash64(*cols, *[c.isNull() for c in cols])
 
 
 def table_checksum(df: DataFrame) -> DataFrame:

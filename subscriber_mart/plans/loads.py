@@ -56,14 +56,12 @@ def recharge_history_sync(spark: SparkSession, root: str, cutoff_key: int = SYNC
     target = posixpath.join(run_folder(spark, "recharge_sync"), "landing")
     storage.land_table(lake.filter(F.col("day_key") <= F.lit(cutoff_key)).select(*RECHARGE_COLUMNS), target, "day")
     schema = T.StructType([lake.schema[c] for c in RECHARGE_COLUMNS])
-    before = None
+    before = storage.read_parquet(spark, target, schema).agg(F.max("day")).first()[0]
     for _ in range(2):
         landing = storage.read_parquet(spark, target, schema)
         marks = fr.max_watermark(lake_days, "day", "source_through").crossJoin(fr.max_watermark(landing, "day", "target_through"))
         caught_up, lag = fr.replication_lag(F.col("source_through"), F.col("target_through"))
         check = marks.select("source_through", "target_through", caught_up.alias("caught_up"), lag.alias("lag_days")).first()
-        if before is None:
-            before = check["target_through"]
         if check["caught_up"]:
             continue
         inc = lake if check["target_through"] is None else lake.filter(F.col("day") > F.lit(check["target_through"]))

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscriber_mart.plans import activity, campaigns, landing, snapshots
+from subscriber_mart.functions.checksum import table_checksum
+from subscriber_mart.plans import activity, campaigns, landing, refresh, snapshots
+from subscriber_mart.session import checkpoint_root
 from subscriber_mart.sources import feeds, storage
 from subscriber_mart.streaming import events
 from subscriber_mart.streaming.offers import DropBatchWriter, archived_files, consume_drops, staged_offers
@@ -145,15 +147,16 @@ def test_email_stream_counts_once_and_drops_late(spark):
     inbox = os.path.join(run, "inbox")
     t = dt.datetime(2024, 1, 1, 10)
     first = [(1, 7, t, "Open ", t), (1, 7, t, "Open ", t), (2, 8, t, "open", t), (3, 7, t, "click", t + dt.timedelta(hours=80))]
-    # The second delivery arrives later; a stale copy of event 1 in it must not count again.
-    second = [(4, 7, t + dt.timedelta(hours=78), "open", t + dt.timedelta(hours=81)), (1, 7, t, "Open ", t)]
+    # The second delivery arrives later; a stale copy of event 1 in it must not count again, and
+    # event 5 was on time though its file comes a batch late, so it must count.
+    second = [(4, 7, t + dt.timedelta(hours=78), "open", t + dt.timedelta(hours=81)), (1, 7, t, "Open ", t), (5, 9, t, "open", t)]
     spark.createDataFrame(first, EVENTS).coalesce(1).write.parquet(os.path.join(inbox, "a=1"))
     p = {k: os.path.join(run, k) for k in ("counted", "late", "checkpoint")}
     events.email_event_stream(spark, inbox, EVENTS, p["counted"], p["late"], p["checkpoint"]).awaitTermination()
     spark.createDataFrame(second, EVENTS).coalesce(1).write.parquet(os.path.join(inbox, "a=2"))
     events.email_event_stream(spark, inbox, EVENTS, p["counted"], p["late"], p["checkpoint"]).awaitTermination()
     got = sorted((r.event_day.day, r.event_type, r.events, r.subscribers) for r in events.email_daily_counts(spark.read.parquet(p["counted"])).collect())
-    assert got == [(1, "open", 2, 2), (4, "open", 1, 1)]
+    assert got == [(1, "open", 3, 3), (4, "open", 1, 1)]
     assert spark.read.parquet(p["late"]).count() == 1
 
 
@@ -183,3 +186,16 @@ def test_day_keys_round_trip(spark, tiny):
     bad = df.filter(F.col("valid") & (F.date_format("day", "yyyyMMdd") != F.col("day_key").cast("string")))
     assert bad.count() == 0
     assert df.select(F.sum("row_count")).first()[0] == spark.read.parquet(os.path.join(tiny, "recharge_events.parquet")).count()
+
+
+def test_checksum_sees_a_value_that_changes_columns(spark):
+    left, right = (spark.createDataFrame([row], "a string, b string") for row in (("x", None), (None, "x")))
+    assert table_checksum(left).first() != table_checksum(right).first()
+
+
+def test_daily_refresh_keeps_every_segment(spark, tiny):
+    done = {r.segment: r.published_rows for r in refresh.daily_refresh_entry(spark, tiny).collect() if r.action in ("full", "derived_only")}
+    runs = os.path.join(checkpoint_root(spark).removeprefix("file:"), "runs")
+    newest = max((d for d in os.listdir(runs) if d.startswith("daily_refresh-")), key=lambda d: os.path.getmtime(os.path.join(runs, d)))
+    kept = {r.mart_segment: r["count"] for r in spark.read.parquet(os.path.join(runs, newest, "mart_history")).groupBy("mart_segment").count().collect()}
+    assert kept == {s: n for s, n in done.items() if n} and len(kept) > 1
