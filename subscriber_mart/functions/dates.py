@@ -75,8 +75,3 @@ def cutoff_on(day: Column, hhmm: str) -> Column:
     """The ``HH:MM`` cutoff on ``day`` as a timestamp without zone."""
     hour, minute = (int(p) for p in hhmm.split(":"))
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.lit(hour), F.lit(minute), F.lit(0))
-
-
-def day_start(day: Column) -> Column:
-    """Midnight at the start of ``day`` as a timestamp without zone."""
-    return day.cast("timestamp_ntz")

@@ -34,12 +34,6 @@ def delivery_name(feed: str, day: _dt.date) -> str:
     return f"{feed}_{day:%Y%m%d}.csv"
 
 
-def file_name_of(path: Column | str) -> Column:
-    """Last path element of a file path or URI."""
-    p = F.col(path) if isinstance(path, str) else path
-    return F.substring_index(p, "/", -1)
-
-
 def _group(name: Column, pattern: str, idx: int) -> Column:
     v = F.regexp_extract(name, pattern, idx)
     return F.when(v != "", v)

@@ -31,12 +31,16 @@ def upsert_subscribers(current: DataFrame, updates: DataFrame, key: str = "subsc
     upd = updates.withColumn("source", F.lit("update")).withColumn("_prio", F.lit(0))
     if "published_at" not in upd.columns:
         upd = upd.withColumn("published_at", F.lit(None).cast("timestamp_ntz"))
-    both = cur.unionByName(upd, allowMissingColumns=True)
     w = Window.partitionBy(key).orderBy(
         F.col(day_col).desc_nulls_last(), F.col("_prio").asc(), F.col("published_at").desc_nulls_last(),
         F.col("status").asc_nulls_last(), F.col("plan_id").asc_nulls_last(), F.col("balance").asc_nulls_last(),
     )
-    return both.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_prio")
+
+    def newest(df: DataFrame) -> DataFrame:
+        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+    # Updates clustered by key are reduced in place, so only one row per key joins the union's shuffle.
+    return newest(cur.unionByName(newest(upd), allowMissingColumns=True)).drop("_prio")
 
 
 def stamp_history(mart: DataFrame, day: _dt.date, day_col: str = "history_day") -> DataFrame:

@@ -16,16 +16,24 @@ from subscriber_mart.functions.dates import parse_day_key
 from subscriber_mart.functions.text import channel_code
 
 
-def valid_recharges(df: DataFrame, columns: list[str] | None = None, up_to: _dt.date | None = None) -> DataFrame:
+def recharge_days(df: DataFrame, up_to: _dt.date | None = None, after: _dt.date | None = None) -> DataFrame:
+    """Recharge lines with a real ``day`` in ``(after, up_to]``, repeats kept. The range is set on the
+    integer key, which sorts like its date, so it reaches the scan."""
+    if up_to is not None:
+        df = df.filter(F.col("day_key") <= F.lit(int(f"{up_to:%Y%m%d}")))
+    if after is not None:
+        df = df.filter(F.col("day_key") > F.lit(int(f"{after:%Y%m%d}")))
+    return df.withColumn("day", parse_day_key("day_key")).filter(F.col("day").isNotNull())
+
+
+def valid_recharges(df: DataFrame, columns: list[str] | None = None, up_to: _dt.date | None = None, after: _dt.date | None = None) -> DataFrame:
     """Recharges with a real ``day`` (from ``day_key``), once per ``recharge_id``.
 
-    Only ``columns`` are kept (all when omitted) and only days up to ``up_to``, both before
+    Only ``columns`` are kept (all when omitted) and only days in ``(after, up_to]``, both before
     the de-duplication, so its shuffle carries as little as possible. Repeated lines of a
     recharge id are identical, so any copy may be kept.
     """
-    out = df.withColumn("day", parse_day_key("day_key")).filter(F.col("day").isNotNull())
-    if up_to is not None:
-        out = out.filter(F.col("day") <= F.lit(up_to))
+    out = recharge_days(df, up_to, after)
     if columns is not None:
         keep = ["recharge_id", "day"] + [c for c in columns if c not in ("recharge_id", "day")]
         out = out.select(*keep)
@@ -51,15 +59,12 @@ def topup_features(recharges: DataFrame, as_of: _dt.date, days: int = 28, key: s
 
 def no_recharge(subscribers: DataFrame, recharges: DataFrame, as_of: _dt.date, days: int = 28, key: str = "subscriber_id") -> DataFrame:
     """Subscribers of ``subscribers`` with no recharge in ``(as_of - days, as_of]``, with their
-    latest recharge day up to ``as_of`` (NULL if none). Amount and sign do not matter."""
-    r = valid_recharges(recharges, [key], up_to=as_of)
-    per_sub = r.groupBy(key).agg(
-        F.max("day").alias("last_recharge_day"),
-        F.count_if(in_window(F.col("day"), as_of, days)).alias("_recent"),
-    )
-    base = subscribers.select(key).distinct()
-    joined = base.join(per_sub, key, "left")
-    return joined.filter(F.coalesce(F.col("_recent"), F.lit(0)) == 0).select(key, "last_recharge_day")
+    latest recharge day up to ``as_of`` (NULL if none). Amount and sign do not matter, nor do
+    repeated lines, since only the latest day counts."""
+    latest = recharge_days(recharges, up_to=as_of).groupBy(key).agg(F.max("day").alias("last_recharge_day"))
+    joined = subscribers.select(key).distinct().join(latest, key, "left")
+    recent = F.coalesce(in_window(F.col("last_recharge_day"), as_of, days), F.lit(False))
+    return joined.filter(~recent).select(key, "last_recharge_day")
 
 
 def daily_totals(recharges: DataFrame, day_col: str = "day") -> DataFrame:

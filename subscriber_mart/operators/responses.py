@@ -102,13 +102,15 @@ def match_subscribers(responses: DataFrame, snapshots: DataFrame, key: str = "su
     r = responses.select("response_id", key, phone_digits("msisdn").alias("phone")).dropDuplicates(["response_id"])
     by_id = r.filter(F.col(key).isNotNull()).select("response_id", F.col(key).alias("matched_subscriber"), F.lit("id").alias("method"))
     no_id = r.filter(F.col(key).isNull())
-    looked = no_id.join(phone_directory(snapshots, key), "phone", "left")
+    # Without a phone either there is nothing to look up; such rows would all meet in one join task.
+    nowhere = no_id.filter(F.col("phone").isNull()).select("response_id", F.lit(None).cast(r.schema[key].dataType).alias("matched_subscriber"), F.lit("none").alias("method"))
+    looked = no_id.filter(F.col("phone").isNotNull()).join(phone_directory(snapshots, key), "phone", "left")
     by_phone = looked.select(
         "response_id",
         F.when(F.col("_holders") == 1, F.col("_only")).alias("matched_subscriber"),
         F.when(F.col("_holders") == 1, F.lit("msisdn")).when(F.col("_holders") > 1, F.lit("ambiguous")).otherwise(F.lit("none")).alias("method"),
     )
-    return by_id.unionByName(by_phone)
+    return by_id.unionByName(by_phone).unionByName(nowhere)
 
 
 def response_summary(responses: DataFrame, as_of: _dt.date, key: str = "subscriber_id") -> DataFrame:

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 # Reasons a payload cannot be staged, in the order they are checked.
 REASONS = ("http_error", "no_key", "bad_json", "no_score", "bad_score")
 
+# A JSON number, as a score sent as text must read.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def parse_payloads(payloads: DataFrame, key: str = "subscriber_id") -> DataFrame:
     """Adds ``score`` (DOUBLE), ``band`` and the first failed ``reason`` (NULL when valid).
 
     The payload is read as a JSON object of text values, so a score sent as a number and one
-    sent as text holding a number read alike; keys always come from the table's columns.
+    sent as text holding a number read alike; keys always come from the table's columns. Text
+    after the object makes the payload bad JSON: as an only array element, it would not parse.
     """
-    obj = F.from_json(F.col("payload"), "map<string,string>")
+    whole = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
+    obj = F.when(whole, F.from_json(F.col("payload"), "map<string,string>", {"allowSingleQuotes": "false"}))
     raw_score = obj["score"]
-    score = raw_score.try_cast("double")
+    score = F.when(raw_score.rlike(NUMBER), raw_score.try_cast("double"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(F.col(key).isNull(), F.lit("no_key"))

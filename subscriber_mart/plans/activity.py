@@ -7,9 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscriber_mart.functions.dates import parse_day_key
 from subscriber_mart.operators import email, recharges
-from subscriber_mart.operators.staging import latest_day_of
-from subscriber_mart.plans.common import STAGED_CTE, sql_day_key, sql_lower, sql_upper, staged
+from subscriber_mart.operators.staging import stage_subscribers
+from subscriber_mart.plans.common import STAGED_CTE, sql_day_key, sql_lower, sql_upper
 from subscriber_mart.sources.tables import read_table
 
 # Run day of the top-up features and the trailing window in days.
@@ -22,20 +23,12 @@ def topup_features(spark: SparkSession, root: str, as_of: _dt.date = TOPUP_AS_OF
     return recharges.topup_features(read_table(spark, root, "recharge_events"), as_of, days)
 
 
-def latest_segment_rows(stg: DataFrame, segment: str, up_to: _dt.date | None = None) -> DataFrame:
-    """Staged rows of ``segment`` on its latest snapshot day (up to ``up_to`` when given).
-
-    The latest day is a one-row aggregate, broadcast into the join."""
-    seg = stg.filter(F.col("segment") == F.lit(segment))
-    if up_to is not None:
-        seg = seg.filter(F.col("snap_day") <= F.lit(up_to))
-    day = latest_day_of(seg, "snap_day", "_latest")
-    return seg.join(F.broadcast(day), F.col("snap_day") == F.col("_latest")).drop("_latest")
-
-
 def no_recharge_28d(spark: SparkSession, root: str, as_of: _dt.date = TOPUP_AS_OF, days: int = TOPUP_DAYS) -> DataFrame:
-    """Prepaid subscribers of the latest snapshot with no top-up in the trailing window."""
-    base = latest_segment_rows(staged(spark, root), "PREPAID", as_of)
+    """Prepaid subscribers of the latest snapshot day (of any segment) with no top-up in the trailing window."""
+    snap = read_table(spark, root, "base_snapshot")
+    arrived = snap.filter(parse_day_key("snap_key").isNotNull() & (F.col("snap_key") <= F.lit(int(f"{as_of:%Y%m%d}"))))
+    newest = arrived.agg(F.max("snap_key")).first()[0]
+    base = stage_subscribers(snap.filter(F.col("snap_key") == F.lit(newest)), columns=[]).filter(F.col("segment") == "PREPAID")
     return recharges.no_recharge(base, read_table(spark, root, "recharge_events"), as_of, days)
 
 
@@ -81,7 +74,7 @@ FROM r WHERE day <= DATE '2026-10-31' GROUP BY 1"""
 NO_RECHARGE_28D_SQL = f"""
 WITH {STAGED_CTE}, {_VALID_RECHARGES},
 base AS (SELECT subscriber_id FROM staged WHERE segment = 'PREPAID'
-         AND snap_day = (SELECT max(snap_day) FROM staged WHERE segment = 'PREPAID' AND snap_day <= DATE '2026-10-31'))
+         AND snap_day = (SELECT max(snap_day) FROM staged WHERE snap_day <= DATE '2026-10-31'))
 SELECT b.subscriber_id, (SELECT max(day) FROM r WHERE r.subscriber_id = b.subscriber_id AND day <= DATE '2026-10-31') AS last_recharge_day
 FROM base b
 WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.subscriber_id = b.subscriber_id AND day > DATE '2026-10-03' AND day <= DATE '2026-10-31')"""

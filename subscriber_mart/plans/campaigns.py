@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from subscriber_mart.functions.files import parse_drop_name, parse_feed_name
 from subscriber_mart.operators import offers, responses, scores
 from subscriber_mart.operators.enrichment import assemble_profile
-from subscriber_mart.plans.activity import latest_segment_rows
-from subscriber_mart.plans.common import AS_OF, STAGED_CTE, sql_upper, staged
+from subscriber_mart.plans.common import AS_OF, STAGED_CTE, newest_segment_rows, sql_upper
+from subscriber_mart.session import run_folder
 from subscriber_mart.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ def response_subscriber_match(spark: SparkSession, root: str) -> DataFrame:
 
 def response_enrichment(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Fixed-line subscribers of the latest snapshot with response count, latest contact and outcome."""
-    base = latest_segment_rows(staged(spark, root), "FIXED").select("subscriber_id")
+    base = newest_segment_rows(spark, root, "FIXED").select("subscriber_id")
     summary = responses.response_summary(read_table(spark, root, "campaign_responses"), as_of)
     return assemble_profile(base, [(summary, "subscriber_id", {"responses": 0})]).select(
         "subscriber_id", "responses", "last_contact_ts", "last_outcome"
@@ -69,8 +70,10 @@ def delivery_file_parsing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_api_load(spark: SparkSession, root: str) -> DataFrame:
-    """The latest valid model score per subscriber and model from the score API payloads."""
+    """The latest valid model score per subscriber and model from the score API payloads; rejected
+    payloads are written to the run's quarantine table with their reason."""
     parsed = scores.parse_payloads(read_table(spark, root, "model_scores"))
+    scores.quarantine(parsed).write.parquet(posixpath.join(run_folder(spark, "score_load"), "quarantine"))
     return scores.latest_scores(parsed).select("subscriber_id", "model_name", "score", "band", "requested_at", "payload_id")
 
 

@@ -24,6 +24,30 @@ def staged(spark: SparkSession, root: str, columns=()) -> DataFrame:
     return stage_subscribers(read_table(spark, root, "base_snapshot"), columns=None if columns is None else list(columns))
 
 
+def newest_staged_day(snapshot: DataFrame, segment: str, columns=(), up_to: _dt.date | None = None) -> tuple[_dt.date | None, DataFrame]:
+    """The newest snapshot day (up to ``up_to``) with a staged row of ``segment``, and the staged rows
+    of all segments on that day.
+
+    Day keys that hold the segment are listed first (one value per day); the day is then a literal
+    that reaches the scan, so no other day is staged. A later correction can move a day's last rows
+    to another segment; then the day before it is tried. Without any such day: ``(None, no rows)``.
+    """
+    held = snapshot.filter((upper_code("segment") == F.lit(segment)) & parse_day_key("snap_key").isNotNull())
+    if up_to is not None:
+        held = held.filter(F.col("snap_key") <= F.lit(int(f"{up_to:%Y%m%d}")))
+    for key in sorted((r["snap_key"] for r in held.select("snap_key").distinct().collect()), reverse=True):
+        rows = stage_subscribers(snapshot.filter(F.col("snap_key") == F.lit(key)), columns=list(columns))
+        if not rows.filter(F.col("segment") == F.lit(segment)).isEmpty():
+            return _dt.datetime.strptime(str(key), "%Y%m%d").date(), rows
+    return None, stage_subscribers(snapshot.filter(F.lit(False)), columns=list(columns))
+
+
+def newest_segment_rows(spark: SparkSession, root: str, segment: str, columns=()) -> DataFrame:
+    """Staged rows of ``segment`` on its newest snapshot day."""
+    _, rows = newest_staged_day(read_table(spark, root, "base_snapshot"), segment, columns)
+    return rows.filter(F.col("segment") == F.lit(segment))
+
+
 def lake_marks(spark: SparkSession, root: str) -> DataFrame:
     """Raw snapshot rows reduced to ``(segment, day)`` with normalised segment and parsed day."""
     snap = read_table(spark, root, "base_snapshot")

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscriber_mart.functions.dates import parse_day_key
 from subscriber_mart.functions.text import lower_code
 from subscriber_mart.operators import freshness as fr
-from subscriber_mart.operators.recharges import valid_recharges
+from subscriber_mart.operators.recharges import recharge_days, valid_recharges
 from subscriber_mart.plans.common import sql_day_key, sql_lower
 from subscriber_mart.session import run_folder
 from subscriber_mart.sources import storage
@@ -50,12 +49,13 @@ def recharge_history_sync(spark: SparkSession, root: str, cutoff_key: int = SYNC
     partitioned by day. A second sync finds the copy caught up and appends nothing. Returns
     the rows appended by the first sync.
     """
-    lake = valid_recharges(read_table(spark, root, "recharge_events")).select(*RECHARGE_COLUMNS, "day_key")
+    events = read_table(spark, root, "recharge_events")
     # A max is the same with or without repeated lines, so the lag check skips the de-duplication.
-    lake_days = read_table(spark, root, "recharge_events").select(parse_day_key("day_key").alias("day")).filter(F.col("day").isNotNull())
+    lake_days = recharge_days(events).select("day")
     target = posixpath.join(run_folder(spark, "recharge_sync"), "landing")
-    storage.land_table(lake.filter(F.col("day_key") <= F.lit(cutoff_key)).select(*RECHARGE_COLUMNS), target, "day")
-    schema = T.StructType([lake.schema[c] for c in RECHARGE_COLUMNS])
+    landed = valid_recharges(events.filter(F.col("day_key") <= F.lit(cutoff_key))).select(*RECHARGE_COLUMNS)
+    storage.land_table(landed.hint("rebalance", "day"), target, "day")
+    schema = landed.schema
     before = storage.read_parquet(spark, target, schema).agg(F.max("day")).first()[0]
     for _ in range(2):
         landing = storage.read_parquet(spark, target, schema)
@@ -64,8 +64,8 @@ def recharge_history_sync(spark: SparkSession, root: str, cutoff_key: int = SYNC
         check = marks.select("source_through", "target_through", caught_up.alias("caught_up"), lag.alias("lag_days")).first()
         if check["caught_up"]:
             continue
-        inc = lake if check["target_through"] is None else lake.filter(F.col("day") > F.lit(check["target_through"]))
-        storage.append_rows(inc.select(*RECHARGE_COLUMNS), target, ["day"])
+        missing = valid_recharges(events, after=check["target_through"]).select(*RECHARGE_COLUMNS)
+        storage.append_rows(missing.hint("rebalance", "day"), target, ["day"])
     landed = storage.read_parquet(spark, target, schema)
     appended = landed if before is None else landed.filter(F.col("day") > F.lit(before))
     return appended.select(*RECHARGE_COLUMNS)
@@ -81,7 +81,7 @@ def recharge_late_reload(spark: SparkSession, root: str, window: int = RELOAD_WI
     """Runs the daily recharge load with a look-back: each load replaces the last ``window``
     days with the rows visible by then, so rows landing late for loaded days are kept. The lake
     is first laid out by day once, so each load reads only the days it replaces."""
-    src = valid_recharges(read_table(spark, root, "recharge_events"), ["subscriber_id", "amount", "channel", "loaded_at"])
+    src = recharge_days(read_table(spark, root, "recharge_events")).select("recharge_id", "day", "subscriber_id", "amount", "channel", "loaded_at")
     run = run_folder(spark, "recharge_reload")
     src = increments.stage_by_day(src, posixpath.join(run, "lake_by_day"), "day", "recharge_id")
     target = posixpath.join(run, "history")

@@ -12,8 +12,7 @@ from subscriber_mart.functions.text import upper_code
 from subscriber_mart.operators import rate_plans, recharges, scores
 from subscriber_mart.operators.enrichment import account_postpaid, assemble_profile
 from subscriber_mart.operators.mart import MART_COLUMNS, stamp_history, upsert_subscribers
-from subscriber_mart.plans.activity import latest_segment_rows
-from subscriber_mart.plans.common import STAGED_CTE, sql_day_key, sql_upper, staged
+from subscriber_mart.plans.common import STAGED_CTE, newest_segment_rows, newest_staged_day, sql_day_key, sql_upper, staged
 from subscriber_mart.session import run_folder
 from subscriber_mart.sources import storage
 from subscriber_mart.sources.tables import read_table
@@ -32,11 +31,9 @@ def rate_plan_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def fixed_postpaid_account_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Fixed-line subscribers of the latest fixed snapshot with their account's postpaid lines and balance."""
-    stg = staged(spark, root, ["account_id"])
-    fixed = latest_segment_rows(stg, "FIXED")
-    day = fixed.select(F.col("snap_day").alias("_d")).distinct()
-    postpaid = stg.filter(F.col("segment") == "POSTPAID").join(F.broadcast(day), F.col("snap_day") == F.col("_d"), "left_semi")
-    out = account_postpaid(fixed.select("subscriber_id", "snap_day", "account_id"), postpaid)
+    _, rows = newest_staged_day(read_table(spark, root, "base_snapshot"), "FIXED", ["account_id"])
+    fixed = rows.filter(F.col("segment") == "FIXED").select("subscriber_id", "snap_day", "account_id")
+    out = account_postpaid(fixed, rows.filter(F.col("segment") == "POSTPAID"))
     return out.select("subscriber_id", "snap_day", "account_id", "postpaid_lines", "postpaid_balance")
 
 
@@ -49,7 +46,7 @@ def churn_scores(payloads: DataFrame, model: str = "churn_v3") -> DataFrame:
 def subscriber_profile_assembly(spark: SparkSession, root: str) -> DataFrame:
     """Postpaid profile of the latest postpaid snapshot: plan fee, churn score and response count,
     exactly one row per base row."""
-    base = latest_segment_rows(staged(spark, root), "POSTPAID").select(
+    base = newest_segment_rows(spark, root, "POSTPAID").select(
         "subscriber_id", F.col("snap_day").alias("data_dt"), "status", "plan_id"
     )
     fees = rate_plans.plan_fees(read_table(spark, root, "rate_plans"))
@@ -69,20 +66,20 @@ PREPAID_COLUMNS = (
 )
 
 
-def prepaid_profile(stg: DataFrame, recharge_events: DataFrame, plan_feed: DataFrame, days: int = 28) -> DataFrame:
-    """PREPAID profile of the latest prepaid snapshot day S: plan fee in effect on S and top-ups
-    in ``(S - days, S]``. S is a single date, read from the staged rows as a one-row aggregate."""
-    base = latest_segment_rows(stg, "PREPAID")
-    s_row = base.agg(F.max("snap_day").alias("S")).first()
-    s_day = s_row["S"] if s_row is not None else None
+def prepaid_profile(
+    snapshot: DataFrame, recharge_events: DataFrame, plan_feed: DataFrame, days: int = 28, up_to: _dt.date | None = None
+) -> tuple[_dt.date | None, DataFrame]:
+    """The latest prepaid snapshot day S (up to ``up_to``) and its PREPAID profile: plan fee in effect
+    on S and top-ups in ``(S - days, S]``. Only PREPAID rows are staged, so a later row of the same
+    day without that segment does not remove a subscriber."""
+    s_day, base = newest_staged_day(snapshot.filter(upper_code("segment") == "PREPAID"), "PREPAID", up_to=up_to)
     if s_day is None:
         empty = base.select("subscriber_id", F.col("snap_day").alias("data_dt"), "status", "plan_id", "balance")
         for c, t in (("plan_fee", "decimal(18,2)"), ("topups_28d", "bigint"), ("topup_amount_28d", "decimal(18,2)"), ("no_recharge_28d", "boolean")):
             empty = empty.withColumn(c, F.lit(None).cast(t))
-        return empty.select(*PREPAID_COLUMNS)
+        return None, empty.select(*PREPAID_COLUMNS)
     fees = rate_plans.plan_fees(plan_feed, effective_on=s_day)
-    r = recharges.valid_recharges(recharge_events, ["subscriber_id", "amount"], up_to=s_day)
-    r = r.filter(recharges.in_window(F.col("day"), s_day, days))
+    r = recharges.valid_recharges(recharge_events, ["subscriber_id", "amount"], up_to=s_day, after=s_day - _dt.timedelta(days=days))
     tops = r.groupBy("subscriber_id").agg(
         F.count(F.lit(1)).alias("topups_28d"), F.sum("amount").cast("decimal(18,2)").alias("topup_amount_28d")
     )
@@ -90,7 +87,7 @@ def prepaid_profile(stg: DataFrame, recharge_events: DataFrame, plan_feed: DataF
         base.select("subscriber_id", F.col("snap_day").alias("data_dt"), "status", "plan_id", "balance"),
         [(fees, "plan_id", {}), (tops, "subscriber_id", {"topups_28d": 0, "topup_amount_28d": 0})],
     )
-    return prof.withColumn("no_recharge_28d", F.col("topups_28d") == 0).select(*PREPAID_COLUMNS)
+    return s_day, prof.withColumn("no_recharge_28d", F.col("topups_28d") == 0).select(*PREPAID_COLUMNS)
 
 
 def publish_segment(spark: SparkSession, mart_root: str, profile: DataFrame, segment: str) -> DataFrame:
@@ -110,7 +107,7 @@ def land_mart(mart: DataFrame, mart_root: str) -> None:
 def prepaid_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Builds the PREPAID segment for the latest prepaid snapshot day and publishes it into the
     mart, replacing only that segment; returns the published PREPAID rows."""
-    profile = prepaid_profile(staged(spark, root), read_table(spark, root, "recharge_events"), read_table(spark, root, "rate_plans"))
+    _, profile = prepaid_profile(read_table(spark, root, "base_snapshot"), read_table(spark, root, "recharge_events"), read_table(spark, root, "rate_plans"))
     mart_root = posixpath.join(run_folder(spark, "prepaid_mart_refresh"), "mart")
     land_mart(read_table(spark, root, "mart_current"), mart_root)
     return publish_segment(spark, mart_root, profile, "PREPAID").select(*PREPAID_COLUMNS)
@@ -119,7 +116,7 @@ def prepaid_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
 def mart_segment_publish(spark: SparkSession, root: str, segment: str = "FIXED") -> DataFrame:
     """The mart after publishing the latest staged snapshot of ``segment``: that segment's rows
     replaced (older leftovers included), the others untouched."""
-    profile = latest_segment_rows(staged(spark, root), segment).select(
+    profile = newest_segment_rows(spark, root, segment).select(
         "subscriber_id", F.col("snap_day").alias("data_dt"), "status", "plan_id", "balance"
     )
     mart_root = posixpath.join(run_folder(spark, "mart_segment_publish"), "mart")
@@ -202,8 +199,13 @@ SELECT b.subscriber_id, b.data_dt, b.status, b.plan_id, pl.monthly_fee AS plan_f
 FROM base b LEFT JOIN pl ON pl.plan_id = b.plan_id LEFT JOIN churn ON churn.subscriber_id = b.subscriber_id
 LEFT JOIN resp ON resp.subscriber_id = b.subscriber_id"""
 
+# SQL views: the PREPAID snapshot rows, and those rows staged.
+PREPAID_CTE = f"""
+prepaid_rows AS (SELECT * FROM base_snapshot WHERE {sql_upper('segment')} = 'PREPAID'),
+{STAGED_CTE.replace("FROM base_snapshot", "FROM prepaid_rows")}"""
+
 PREPAID_MART_REFRESH_SQL = f"""
-WITH {STAGED_CTE},
+WITH {PREPAID_CTE},
 s AS (SELECT max(snap_day) AS s FROM staged WHERE segment = 'PREPAID'),
 base AS (SELECT subscriber_id, snap_day AS data_dt, status, plan_id, balance FROM staged WHERE segment = 'PREPAID' AND snap_day = (SELECT s FROM s)),
 pe AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY version DESC, loaded_at DESC, monthly_fee DESC,

@@ -17,8 +17,8 @@ from subscriber_mart.functions.text import upper_code
 from subscriber_mart.operators import email, history, rate_plans, responses, scores
 from subscriber_mart.operators.enrichment import account_postpaid, assemble_profile
 from subscriber_mart.operators.mart import MART_COLUMNS, stamp_history, upsert_subscribers
-from subscriber_mart.plans.activity import latest_segment_rows
-from subscriber_mart.plans.common import AS_OF, CUTOFF, NOW, sql_upper, staged
+from subscriber_mart.operators.offers import stage_offers
+from subscriber_mart.plans.common import AS_OF, CUTOFF, NOW, STAGED_CTE, newest_staged_day, sql_upper, staged
 from subscriber_mart.plans.freshness import segment_refresh_decision
 from subscriber_mart.plans.profiles import churn_scores, land_mart, prepaid_profile
 from subscriber_mart.plans.snapshots import with_snap_day
@@ -28,37 +28,41 @@ from subscriber_mart.sources.tables import read_table
 
 HISTORY_COLUMNS = ("response_id", "feed", "delivery_dt", "subscriber_id", "msisdn", "campaign_code", "contact_ts", "outcome")
 
+# Days a fixed-line snapshot takes to arrive, and the models whose scores its profile carries.
+FIXED_LAG = 2
+SCORE_MODELS = ("churn_v3", "upsell_v2", "collect_risk_v1")
 
-def load_feedback_days(spark: SparkSession, lines: DataFrame, segment: str, days: list[_dt.date], paths: dict[str, str]) -> None:
-    """Loads delivery days of a segment's feedback, with the result of loading them one by one
-    in ascending order.
 
-    Each feed's file is read by name and delivery day, the feeds are unioned, rejected lines
-    are quarantined with a reason (replaced per delivery day), the segment's staging is
-    reloaded with the last day's valid lines (an empty day clears it), and response ids the
-    history has not seen are appended once, from their earliest delivery. A daily run passes
-    one day; a backfill passes many, which costs one pass instead of one per day.
-    """
-    if not days:
-        return
+def checked_lines(lines: DataFrame, segment: str, delivered: F.Column) -> tuple[DataFrame, DataFrame]:
+    """A segment's feedback lines of the ``delivered`` days as ``(valid, rejected with a reason)``. Each
+    feed's file is picked by its name and delivery day; the feeds are unioned."""
     own_name = F.col("file_name") == F.concat(F.col("feed"), F.lit("_"), F.date_format("delivery_dt", "yyyyMMdd"), F.lit(".csv"))
-    wanted = F.col("feed").isin(list(responses.SEGMENT_FEEDS[segment])) & F.col("delivery_dt").isin(list(days)) & own_name
-    picked = lines.filter(wanted)
+    picked = lines.filter(delivered & F.col("feed").isin(list(responses.SEGMENT_FEEDS[segment])) & own_name)
     feeds = {f: picked.filter(F.col("feed") == f).drop("feed") for f in responses.SEGMENT_FEEDS[segment]}
     valid, rejected = responses.validate_responses(responses.union_responses(feeds))
-    storage.land_table(rejected.select(*HISTORY_COLUMNS, "reason"), paths["quarantine"], "delivery_dt")
-    last = max(days)
-    storage.reload_segment(valid.filter(F.col("delivery_dt") == F.lit(last)).select(*HISTORY_COLUMNS), paths["staging"], "segment", segment)
-    schema = T.StructType([valid.schema[c] for c in HISTORY_COLUMNS])
-    hist = storage.read_parquet(spark, paths["history"], schema)
-    w = Window.partitionBy("response_id").orderBy("delivery_dt")
-    first = valid.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
-    storage.append_rows(responses.new_responses(first, hist).select(*HISTORY_COLUMNS), paths["history"])
+    return valid.select(*HISTORY_COLUMNS), rejected.select(*HISTORY_COLUMNS, "reason")
 
 
 def load_feedback_day(spark: SparkSession, lines: DataFrame, segment: str, day: _dt.date, paths: dict[str, str]) -> None:
-    """The daily feedback load of one delivery day."""
-    load_feedback_days(spark, lines, segment, [day], paths)
+    """The daily feedback load of one delivery day.
+
+    Replaces that day's quarantine and the segment's staging (an empty day clears both) and appends
+    the response ids that the history has not seen; a rerun appends nothing.
+    """
+    valid, rejected = checked_lines(lines, segment, F.col("delivery_dt") == F.lit(day))
+    storage.reload_segment(rejected, paths["quarantine"], "delivery_dt", day)
+    storage.reload_segment(valid, paths["staging"], "segment", segment)
+    hist = storage.read_parquet(spark, paths["history"], valid.schema)
+    storage.append_rows(responses.new_responses(valid, hist).select(*HISTORY_COLUMNS), paths["history"])
+
+
+def backfill_feedback(lines: DataFrame, segment: str, before: _dt.date, paths: dict[str, str]) -> None:
+    """Starts a segment's response history and quarantine from all deliveries before ``before`` in
+    one pass: each valid response id once, from its earliest delivery."""
+    valid, rejected = checked_lines(lines, segment, F.col("delivery_dt") < F.lit(before))
+    storage.land_table(rejected, paths["quarantine"], "delivery_dt")
+    w = Window.partitionBy("response_id").orderBy("delivery_dt")
+    valid.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n").write.mode("overwrite").parquet(paths["history"])
 
 
 def feedback_paths(run: str) -> dict[str, str]:
@@ -66,17 +70,14 @@ def feedback_paths(run: str) -> dict[str, str]:
 
 
 def feedback_daily_load(spark: SparkSession, root: str, segment: str = "FIXED") -> DataFrame:
-    """Loads every delivery day in ascending order from an empty history: all days but the last
-    as one backfill, then the last day as the daily run, then that day again (which adds
-    nothing). Returns the response history: one row per valid response id, from its earliest
+    """Loads every delivery day in ascending order from an empty history, then the last day again
+    (which adds nothing). Returns the response history: one row per valid response id, from its earliest
     delivery."""
     lines = read_table(spark, root, "campaign_responses").select(*HISTORY_COLUMNS, "file_name")
     paths = feedback_paths(run_folder(spark, f"feedback_{segment.lower()}"))
     days = [r["delivery_dt"] for r in lines.select("delivery_dt").distinct().orderBy("delivery_dt").collect() if r["delivery_dt"] is not None]
-    if days:
-        load_feedback_days(spark, lines, segment, days[:-1], paths)
-        load_feedback_day(spark, lines, segment, days[-1], paths)
-        load_feedback_day(spark, lines, segment, days[-1], paths)
+    for day in days + days[-1:]:
+        load_feedback_day(spark, lines, segment, day, paths)
     schema = T.StructType([lines.schema[c] for c in HISTORY_COLUMNS])
     return storage.read_parquet(spark, paths["history"], schema).select(*HISTORY_COLUMNS)
 
@@ -98,67 +99,101 @@ def _run_paths(spark: SparkSession, job: str, root: str) -> dict[str, str]:
     return paths
 
 
-def fixed_profile(spark: SparkSession, root: str, stg: DataFrame, as_of: _dt.date) -> DataFrame:
-    """FIXED profile of the latest calendar day: the contingency snapshot (a missing day takes
-    the latest earlier snapshot, flagged stale), postpaid account data, latest scores per model
-    and campaign responses."""
-    fixed_days = stg.filter(F.col("segment") == "FIXED")
-    filled = history.contingency_snapshot(fixed_days)
-    base = latest_segment_rows(filled.drop("snap_day").withColumnRenamed("day", "snap_day"), "FIXED")
-    day = base.select(F.col("source_day").alias("_d")).distinct()
-    postpaid = stg.filter(F.col("segment") == "POSTPAID").join(F.broadcast(day), F.col("snap_day") == F.col("_d"), "left_semi")
-    enriched = account_postpaid(base, postpaid)
+def fixed_profile(spark: SparkSession, root: str, as_of: _dt.date, up_to: _dt.date | None = None) -> tuple[_dt.date | None, DataFrame]:
+    """The day published and the FIXED profile for it: the newest snapshot, postpaid account data,
+    latest score per model and campaign responses. Where the expected day has not arrived, the
+    newest snapshot stands in for it, flagged stale."""
+    source_day, rows = newest_staged_day(read_table(spark, root, "base_snapshot"), "FIXED", ["account_id"], up_to)
+    day = source_day and max(source_day, min(as_of - _dt.timedelta(days=FIXED_LAG), up_to or _dt.date.max))
+    base = rows.filter(F.col("segment") == "FIXED").select(
+        "subscriber_id", "account_id", "segment", "status", "plan_id", "balance",
+        F.lit(day).cast("date").alias("data_dt"), F.lit(day != source_day).alias("stale"),
+    )
+    enriched = account_postpaid(base, rows.filter(F.col("segment") == "POSTPAID"))
     parsed = scores.parse_payloads(read_table(spark, root, "model_scores"))
-    latest = scores.latest_scores(parsed).groupBy("subscriber_id").pivot("model_name").agg(F.first("score"))
+    latest = scores.latest_scores(parsed).groupBy("subscriber_id").pivot("model_name", list(SCORE_MODELS)).agg(F.first("score"))
     summary = responses.response_summary(read_table(spark, root, "campaign_responses"), as_of)
-    prof = assemble_profile(enriched, [(latest, "subscriber_id", {}), (summary, "subscriber_id", {"responses": 0})])
-    return prof.withColumn("data_dt", F.col("snap_day")).drop("snap_day", "source_day")
+    return day, assemble_profile(enriched, [(latest, "subscriber_id", {}), (summary, "subscriber_id", {"responses": 0})])
+
+
+def contingency_expected_day(
+    spark: SparkSession, root: str, as_of: _dt.date = _dt.date(2026, 11, 4), lag_days: int = FIXED_LAG
+) -> DataFrame:
+    """The fixed-line snapshot to use for the day expected by ``as_of``: that day's own, or the latest
+    earlier one, flagged stale, when it has not arrived. Later snapshots play no part."""
+    expected = as_of - _dt.timedelta(days=lag_days)
+    source_day, rows = newest_staged_day(read_table(spark, root, "base_snapshot"), "FIXED", ["account_id"], expected)
+    return rows.filter(F.col("segment") == "FIXED").select(
+        "subscriber_id", F.lit(expected).alias("expected_day"), F.col("snap_day").alias("source_day"),
+        F.lit(source_day != expected).alias("stale"), "account_id", "status", "plan_id", "balance",
+    )
+
+
+def write_mail_engagement(spark: SparkSession, root: str, side: str) -> None:
+    """Side output of the refreshes that feed e-mail campaigns."""
+    email.mail_engagement(read_table(spark, root, "email_activity")).write.mode("overwrite").parquet(posixpath.join(side, "mail_engagement"))
 
 
 def fixed_line_refresh(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Daily fixed-line refresh: staged snapshot with contingency, postpaid account data, scores
     and responses, published as the FIXED mart; churn and mail engagement written alongside."""
     paths = _run_paths(spark, "fixed_refresh", root)
-    stg = staged(spark, root, ["account_id"])
-    profile = fixed_profile(spark, root, stg, as_of)
-    day = profile.agg(F.max("data_dt")).first()[0] or as_of
-    history.detect_churn(stg.filter(F.col("segment") == "FIXED")).write.parquet(posixpath.join(paths["side"], "churn"))
-    email.mail_engagement(read_table(spark, root, "email_activity")).write.parquet(posixpath.join(paths["side"], "mail_engagement"))
-    return _publish(spark, paths["mart"], paths["mart_history"], profile, "FIXED", day)
+    day, profile = fixed_profile(spark, root, as_of)
+    history.detect_churn(staged(spark, root).filter(F.col("segment") == "FIXED")).write.parquet(posixpath.join(paths["side"], "churn"))
+    write_mail_engagement(spark, root, paths["side"])
+    return _publish(spark, paths["mart"], paths["mart_history"], profile, "FIXED", day or as_of)
 
 
-def postpaid_profile(spark: SparkSession, root: str, stg: DataFrame, response_history: DataFrame) -> DataFrame:
-    """POSTPAID profile of the latest postpaid snapshot day: plan fee, churn score and the
+def postpaid_profile(
+    spark: SparkSession, root: str, response_history: DataFrame, up_to: _dt.date | None = None
+) -> tuple[_dt.date | None, DataFrame]:
+    """The latest postpaid snapshot day and its POSTPAID profile: plan fee, churn score and the
     subscriber's responses in the history."""
-    base = latest_segment_rows(stg, "POSTPAID").select("subscriber_id", F.col("snap_day").alias("data_dt"), "account_id", "status", "plan_id", "balance")
+    day, rows = newest_staged_day(read_table(spark, root, "base_snapshot"), "POSTPAID", ["account_id"], up_to)
+    base = rows.filter(F.col("segment") == "POSTPAID").select("subscriber_id", F.col("snap_day").alias("data_dt"), "account_id", "status", "plan_id", "balance")
     fees = rate_plans.plan_fees(read_table(spark, root, "rate_plans"))
     churn = churn_scores(read_table(spark, root, "model_scores"))
     resp = response_history.filter(F.col("subscriber_id").isNotNull()).groupBy("subscriber_id").agg(F.count_distinct("response_id").alias("responses"))
-    return assemble_profile(base, [(fees, "plan_id", {}), (churn, "subscriber_id", {}), (resp, "subscriber_id", {"responses": 0})])
+    return day, assemble_profile(base, [(fees, "plan_id", {}), (churn, "subscriber_id", {}), (resp, "subscriber_id", {"responses": 0})])
+
+
+def land_snapshot_day(spark: SparkSession, root: str, target: str, segment: str, day: _dt.date | None) -> None:
+    """Lands the raw rows of ``segment`` on ``day``, repeats kept; only that day is read and replaced."""
+    snap = read_table(spark, root, "base_snapshot")
+    rows = snap.filter((F.col("snap_key") == F.lit(int(f"{day:%Y%m%d}") if day else None)) & (upper_code("segment") == F.lit(segment)))
+    storage.land_table(with_snap_day(rows).withColumn("landed_segment", F.lit(segment)), target, "landed_segment", "snap_day")
 
 
 def postpaid_campaign_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily postpaid refresh: land the newest snapshot day, load the newest feedback delivery,
-    assemble profiles, publish the POSTPAID mart and keep its dated history copy."""
+    """Daily postpaid refresh: load the newest feedback delivery into the accumulated response
+    history, assemble profiles, land their snapshot day, publish the POSTPAID mart and keep its
+    dated history copy; mail engagement written alongside."""
     paths = _run_paths(spark, "postpaid_campaign", root)
-    snap = with_snap_day(read_table(spark, root, "base_snapshot"))
-    newest = snap.agg(F.max("snap_day").alias("_d"))
-    storage.land_table(snap.join(F.broadcast(newest), F.col("snap_day") == F.col("_d"), "left_semi"), paths["landing"], "snap_day")
     lines = read_table(spark, root, "campaign_responses").select(*HISTORY_COLUMNS, "file_name")
     fb = feedback_paths(posixpath.join(paths["side"], "feedback"))
     last = lines.filter(F.col("feed").isin(list(responses.SEGMENT_FEEDS["POSTPAID"]))).agg(F.max("delivery_dt")).first()[0]
     if last is not None:
+        backfill_feedback(lines, "POSTPAID", last, fb)
         load_feedback_day(spark, lines, "POSTPAID", last, fb)
     schema = T.StructType([lines.schema[c] for c in HISTORY_COLUMNS])
-    profile = postpaid_profile(spark, root, staged(spark, root, ["account_id"]), storage.read_parquet(spark, fb["history"], schema))
-    day = profile.agg(F.max("data_dt")).first()[0] or AS_OF
-    return _publish(spark, paths["mart"], paths["mart_history"], profile, "POSTPAID", day)
+    day, profile = postpaid_profile(spark, root, storage.read_parquet(spark, fb["history"], schema))
+    land_snapshot_day(spark, root, paths["landing"], "POSTPAID", day)
+    write_mail_engagement(spark, root, paths["side"])
+    return _publish(spark, paths["mart"], paths["mart_history"], profile, "POSTPAID", day or AS_OF)
+
+
+def backed_up(spark: SparkSession, root: str, target: str, table: str, day: _dt.date) -> int:
+    """Backs up a source table for ``day`` and returns the copy's rows; a differing copy is an error."""
+    check = storage.backup_table(spark, read_table(spark, root, table), target, table, day).first()
+    if not check["matches"]:
+        raise RuntimeError(f"the backup of {table} differs from its source")
+    return int(check["backup_rows"])
 
 
 def postpaid_plan_refresh(spark: SparkSession, root: str, backup_day: _dt.date = AS_OF) -> DataFrame:
-    """Postpaid refresh with rate plans: staged snapshot, plan dimension, subscriber dimension
-    upsert, status history and plan changes, publication, then backups. Returns one row per
-    output with its row count."""
+    """Postpaid refresh with rate plans: landed and staged snapshot, plan dimension, subscriber
+    dimension upsert, status history and plan changes, publication with each line's plan, then
+    backups. Returns one row per output with its row count."""
     paths = _run_paths(spark, "postpaid_plans", root)
     stg = staged(spark, root, ["account_id"]).filter(F.col("segment") == "POSTPAID")
     feed = read_table(spark, root, "rate_plans")
@@ -175,17 +210,14 @@ def postpaid_plan_refresh(spark: SparkSession, root: str, backup_day: _dt.date =
     }
     for name, df in outputs.items():
         df.write.parquet(posixpath.join(paths["side"], name))
-    base = latest_segment_rows(stg, "POSTPAID").select("subscriber_id", F.col("snap_day").alias("data_dt"), "status", "plan_id", "balance")
-    day = base.agg(F.max("data_dt")).first()[0] or AS_OF
-    published = _publish(spark, paths["mart"], paths["mart_history"], base, "POSTPAID", day)
-    backups = [storage.backup_table(spark, read_table(spark, root, t), paths["backups"], t, backup_day) for t in ("base_snapshot", "rate_plans")]
+    day, rows = newest_staged_day(read_table(spark, root, "base_snapshot"), "POSTPAID")
+    land_snapshot_day(spark, root, paths["landing"], "POSTPAID", day)
+    base = rows.filter(F.col("segment") == "POSTPAID").select("subscriber_id", F.col("snap_day").alias("data_dt"), "status", "plan_id", "balance")
+    plans = dim.select("plan_id", "plan_name", F.col("monthly_fee").alias("plan_fee"), "data_gb")
+    published = _publish(spark, paths["mart"], paths["mart_history"], assemble_profile(base, [(plans, "plan_id", {})]), "POSTPAID", day or AS_OF)
     counts = [(name, spark.read.parquet(posixpath.join(paths["side"], name)).count()) for name in outputs]
     counts.append(("published_postpaid", published.count()))
-    for b in backups:
-        r = b.first()
-        if not r["matches"]:
-            raise RuntimeError(f"the backup of {r['table_name']} differs from its source")
-        counts.append((f"backup_{r['table_name']}", int(r["backup_rows"])))
+    counts += [(f"backup_{t}", backed_up(spark, root, paths["backups"], t, backup_day)) for t in ("base_snapshot", "rate_plans")]
     return spark.createDataFrame(counts, "output string, rows long")
 
 
@@ -195,39 +227,44 @@ def daily_refresh_entry(spark: SparkSession, root: str, as_of: _dt.date = AS_OF,
 
     ``full`` lands the newest snapshot and rebuilds the segment's profile from it;
     ``derived_only`` rebuilds the derived features for the day already published; ``wait`` and
-    ``error`` publish nothing.
+    ``error`` publish nothing. Mail engagement and, with PREPAID, ranked offers are side outputs.
     """
     decision = segment_refresh_decision(spark, root, as_of, now, cutoff).collect()
     paths = _run_paths(spark, "daily_refresh", root)
-    stg = staged(spark, root, ["account_id"])
     records = []
     for d in decision:
         seg, action = d["segment"], d["action"]
         published, data_dt = 0, None
         if action in ("full", "derived_only"):
-            rows = stg if action == "full" else stg.filter(F.col("snap_day") <= F.lit(d["target_through"] or as_of))
+            up_to = None if action == "full" else d["target_through"] or as_of
             if action == "full":
-                snap = with_snap_day(read_table(spark, root, "base_snapshot")).filter(
-                    (upper_code("segment") == seg) & (F.col("snap_day") == F.lit(d["source_through"]))
-                )
-                storage.land_table(snap.withColumn("landed_segment", F.lit(seg)), paths["landing"], "landed_segment", "snap_day")
+                land_snapshot_day(spark, root, paths["landing"], seg, d["source_through"])
             if seg == "FIXED":
-                profile = fixed_profile(spark, root, rows, as_of)
+                data_dt, profile = fixed_profile(spark, root, as_of, up_to)
             elif seg == "POSTPAID":
-                resp = read_table(spark, root, "campaign_responses").select(*HISTORY_COLUMNS)
-                profile = postpaid_profile(spark, root, rows, resp)
+                data_dt, profile = postpaid_profile(spark, root, read_table(spark, root, "campaign_responses").select(*HISTORY_COLUMNS), up_to)
             else:
-                profile = prepaid_profile(rows, read_table(spark, root, "recharge_events"), read_table(spark, root, "rate_plans"))
-            data_dt = profile.agg(F.max("data_dt")).first()[0]
+                tables = (read_table(spark, root, t) for t in ("base_snapshot", "recharge_events", "rate_plans"))
+                data_dt, profile = prepaid_profile(*tables, up_to=up_to)
+                stage_offers(read_table(spark, root, "offer_drops")).write.parquet(posixpath.join(paths["side"], "offers"))
             if data_dt is not None:
                 published = _publish(spark, paths["mart"], paths["mart_history"], profile, seg, data_dt).count()
         records.append((seg, d["status"], action, published, data_dt))
+    if any(r[3] for r in records):
+        write_mail_engagement(spark, root, paths["side"])
     schema = "segment string, status int, action string, published_rows long, data_dt date"
     log = spark.createDataFrame(records, schema).withColumn("run_day", F.lit(as_of))
     storage.land_table(log, posixpath.join(paths["side"], "run_log"), "run_day")
     return spark.read.parquet(posixpath.join(paths["side"], "run_log")).select("segment", "status", "action", "published_rows", "data_dt", "run_day")
 
 
+CONTINGENCY_EXPECTED_DAY_SQL = f"""
+WITH {STAGED_CTE},
+d AS (SELECT max(snap_day) AS day FROM staged WHERE segment = 'FIXED' AND snap_day <= DATE '2026-11-02')
+SELECT subscriber_id, DATE '2026-11-02' AS expected_day, snap_day AS source_day, snap_day < DATE '2026-11-02' AS stale,
+       account_id, status, plan_id, balance
+FROM staged JOIN d ON snap_day = d.day WHERE segment = 'FIXED'"""
+
 FEEDBACK_DAILY_LOAD_SQL = f"""
 WITH v AS (SELECT response_id, feed, delivery_dt, subscriber_id, msisdn, campaign_code, contact_ts, {sql_upper('outcome')} AS outcome
            FROM campaign_responses

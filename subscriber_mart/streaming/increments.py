@@ -1,6 +1,6 @@
 """Incremental loads into day-partitioned history tables.
 
-* ``append_increment`` copies rows that arrived after the target's watermark.
+* ``daily_increments`` copies rows that arrived after the target's watermark.
 * ``reload_recent_days`` replaces the last N days at each load, so rows that land late for
   days already loaded are kept.
 
@@ -22,9 +22,10 @@ def stage_by_day(df: DataFrame, path: str, day_col: str, id_col: str) -> DataFra
     """Writes ``df`` once per ``id_col`` to ``path`` partitioned by ``day_col`` and reads it back.
 
     Repeated loads over a long history then read only the days they touch (partition
-    pruning) instead of scanning and de-duplicating the whole source every time.
+    pruning) instead of scanning and de-duplicating the whole source every time. Rebalancing
+    by day before the write keeps a day in few files; large days still split.
     """
-    df.dropDuplicates([id_col]).write.mode("errorifexists").partitionBy(day_col).parquet(path)
+    df.dropDuplicates([id_col]).hint("rebalance", day_col).write.mode("errorifexists").partitionBy(day_col).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -34,24 +35,6 @@ def table_max(spark: SparkSession, path: str, col: str, schema) -> object:
     return None if row is None else row["m"]
 
 
-def append_increment(
-    source: DataFrame, target: str, ts_col: str, id_col: str, partition_col: str, watermark=None
-) -> tuple[int, object]:
-    """Appends the rows of ``source`` later than ``watermark`` (all rows when it is NULL) to
-    ``target``, once per ``id_col``, partitioned by ``partition_col``.
-
-    Returns ``(rows appended, new watermark)``. The new watermark is the greatest ``ts_col``
-    of the increment, so the next load can run without reading the target back.
-    """
-    inc = source if watermark is None else source.filter(F.col(ts_col) > F.lit(watermark))
-    inc = inc.dropDuplicates([id_col])
-    stats = inc.agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("m")).first()
-    if not stats["n"]:
-        return 0, watermark
-    storage.append_rows(inc, target, [partition_col])
-    return stats["n"], stats["m"]
-
-
 def daily_increments(
     spark: SparkSession, source: DataFrame, target: str, ts_col: str, id_col: str, partition_col: str,
     first: _dt.date, last: _dt.date, schema, arrival_col: str | None = None, unique: bool = False,

@@ -34,11 +34,15 @@ def rank_drop(lines: DataFrame) -> DataFrame:
 
 
 class DropBatchWriter:
-    """``foreachBatch`` handler: stage a batch's drop files, then archive their lines."""
+    """``foreachBatch`` handler: stage a batch's drop files, then archive their lines.
 
-    def __init__(self, staged_root: str, archive_root: str):
+    With ``log_root`` each batch that finished records its files there, under its batch id.
+    """
+
+    def __init__(self, staged_root: str, archive_root: str, log_root: str | None = None):
         self.staged_root = staged_root
         self.archive_root = archive_root
+        self.log_root = log_root
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
         """Writes the batch's ranked offers, replacing those files' earlier staging."""
@@ -60,6 +64,9 @@ class DropBatchWriter:
         try:
             self.stage(batch, batch_id)
             self.archive(batch, batch_id)
+            if self.log_root:
+                files = batch.groupBy("drop_file").agg(F.count(F.lit(1)).alias("lines"))
+                files.write.mode("overwrite").parquet(posixpath.join(self.log_root, f"batch_id={batch_id}"))
         finally:
             batch.unpersist()
 
@@ -74,7 +81,7 @@ def consume_drops(
     at start has been consumed).
 
     With ``retire_to`` consumed files are moved there by the file source once their batch has
-    committed, that is after staging and archiving; otherwise they stay in place and the
+    committed, that is after staging and archiving (the last batch's when the next one starts); otherwise they stay in place and the
     checkpoint alone keeps them from being consumed again.
     """
     writer = writer or DropBatchWriter(staged_root, archive_root)
