@@ -199,3 +199,32 @@ def test_daily_refresh_keeps_every_segment(spark, tiny):
     newest = max((d for d in os.listdir(runs) if d.startswith("daily_refresh-")), key=lambda d: os.path.getmtime(os.path.join(runs, d)))
     kept = {r.mart_segment: r["count"] for r in spark.read.parquet(os.path.join(runs, newest, "mart_history")).groupBy("mart_segment").count().collect()}
     assert kept == {s: n for s, n in done.items() if n} and len(kept) > 1
+
+
+def test_corrected_file_clears_its_rejects(spark):
+    root = fresh()
+    delivery, target, rejects = (os.path.join(root, k) for k in ("delivery", "landing", "rejects"))
+    os.makedirs(delivery)
+    # The first delivery is made up with text in a number; the second corrects it.
+    for line, left in (("abc,bad,2024-01-01", 1), ("7,good,2024-01-01", 0)):
+        with open(os.path.join(delivery, "snap_20240101.csv"), "w") as f:
+            f.write(f"id,note,day\n1,ok,2024-01-01\n{line}\n")
+        good, bad = feeds.land_csv(spark, delivery, TEXT, target, rejects, "snap_day", F.col("day"), required=("id", "day"))
+        assert (good.count(), bad.count()) == (2 - left, left)
+
+
+def test_offer_files_retire_only_after_staging_and_archiving(spark):
+    run = fresh()
+    inbox = os.path.join(run, "inbox")
+    os.makedirs(inbox)
+    p = {k: os.path.join(run, k) for k in ("staged", "archive", "checkpoint", "retired")}
+    for day in ("01", "02", "03"):
+        _drop(inbox, f"prepaid_offers_202401{day}_1430.csv", [f"2024-01-{day} 14:30:00.000000,1,5,Pack,0.5,SMS\n"])
+    consume_drops(spark, inbox, OFFERS, p["staged"], p["archive"], p["checkpoint"], retire_to=p["retired"]).awaitTermination()
+
+    def files(top):
+        return sorted(os.path.basename(d)[25:33] for d, _, names in os.walk(top) if any(n.endswith(".csv") for n in names))
+
+    assert "20240101" in files(p["retired"]) and "20240101" not in files(inbox)
+    assert sorted(files(p["retired"]) + files(inbox)) == ["20240101", "20240102", "20240103"]
+    assert staged_offers(spark, p["staged"]).count() == 3
