@@ -53,11 +53,17 @@ def features(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.n
     return (found % np.uint64(FEATURES)).astype(np.uint16)
 
 
-def class_odds(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Log probabilities of all classes for each token."""
+def class_odds(weights: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of all classes for each token, with the likeliest class at 1, and their logarithms."""
     logits = sum(weights[found[:, i]] for i in range(found.shape[1]))
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return np.exp(logits), logits
+
+
+def own_odds(weights: np.ndarray, found: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Log probability of each token's own class."""
+    odds, logits = class_odds(weights, found)
+    return logits[np.arange(len(own)), own] - np.log(odds.sum(axis=1))
 
 
 def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +76,8 @@ def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = features(hashes, classes, first)
         for lo in range(0, len(hashes), STEP):
             rows, own = found[lo:lo + STEP], classes[lo:lo + STEP]
-            slope = np.exp(class_odds(weights, rows))
+            slope, _ = class_odds(weights, rows)
+            slope /= slope.sum(axis=1, keepdims=True)
             slope[np.arange(len(own)), own] -= 1
             flat = rows.T.ravel()
             order = np.argsort(flat, kind="stable")
@@ -149,7 +156,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in blocks(batches):
             hashes, classes, first = tokens(batch.column("text"))
             found = features(hashes, classes, first)
-            odds = np.concatenate([class_odds(weights, found[i:i + STEP])[np.arange(len(own)), own] for i in range(0, len(hashes), STEP) for own in (classes[i:i + STEP],)])
+            odds = np.concatenate([own_odds(weights, found[i:i + STEP], classes[i:i + STEP]) for i in range(0, len(hashes), STEP)])
             distinct, of = np.unique(hashes, return_inverse=True)
             at = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))
             hit = known[at] == distinct if len(known) else np.zeros(len(distinct), bool)
