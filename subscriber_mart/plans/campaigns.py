@@ -150,7 +150,7 @@ SELECT drop_file, NULLIF(regexp_extract(drop_file, '^(.+)_([0-9]{8})_([0-9]{4})\
        NULLIF(regexp_extract(drop_file, '^(.+)_([0-9]{8})_([0-9]{4})\.csv$', 3), ''), CAST(NULL AS BOOLEAN)
 FROM d"""
 
-_PARSED_SCORES = """
+PARSED_SCORES_CTE = """
 p AS (SELECT DISTINCT payload_id, subscriber_id, model_name, requested_at, payload, http_status,
              CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN 1 ELSE 0 END AS obj
       FROM model_scores),
@@ -163,13 +163,13 @@ c AS (SELECT *, CASE WHEN http_status <> 200 THEN 'http_error' WHEN subscriber_i
                      WHEN score IS NULL OR isnan(score) OR score < 0 OR score > 1 THEN 'bad_score' END AS reason FROM v)"""
 
 SCORE_API_LOAD_SQL = f"""
-WITH {_PARSED_SCORES}
+WITH {PARSED_SCORES_CTE}
 SELECT subscriber_id, model_name, score, band, requested_at, payload_id FROM (
   SELECT *, row_number() OVER (PARTITION BY subscriber_id, model_name ORDER BY requested_at DESC, payload_id DESC) AS rn
   FROM c WHERE reason IS NULL) WHERE rn = 1"""
 
 SCORE_PAYLOAD_QUARANTINE_SQL = f"""
-WITH {_PARSED_SCORES}
+WITH {PARSED_SCORES_CTE}
 SELECT payload_id, model_name, reason FROM c WHERE reason IS NOT NULL"""
 
 OFFER_RANKING_SQL = """
