@@ -1,13 +1,15 @@
 """Token counts of a unigram tokenizer, without making the tokens.
 
 An Aho-Corasick automaton lists all vocabulary pieces in a word, and dynamic programming carries
-the best score and its number of pieces. Pieces never cross a space, so words are counted one by
-one and each distinct word once per task.
+the best score and its number of pieces. Only pieces made of nothing but spaces reach over several
+spaces, and no piece reaches from a word into the next space. So each word is counted together with
+the spaces before it, and each distinct pair once per task.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,8 +24,8 @@ from subscriber_mart.llm.words import blocks
 SPACE = "▁"
 #: What an unknown character costs more than the worst piece.
 UNKNOWN = 10
-#: Pieces with a lower score are never used; vocabularies mark unwanted ones so.
-UNUSED = -1e8
+#: A run of spaces with the word after it.
+SPACED_WORD = re.compile(f"{SPACE}++[^{SPACE}]*+")
 #: Words whose counts a task remembers.
 REMEMBERED = 500_000
 
@@ -32,11 +34,16 @@ def load_pieces(model_file: str) -> dict[str, float]:
     """The pieces of a sentencepiece vocabulary with their scores, without control and byte pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     plain = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)))
-    return {model.id_to_piece(i): model.get_score(i) for i in plain if model.get_score(i) > UNUSED}
+    return {model.id_to_piece(i): model.get_score(i) for i in plain}
+
+
+def spaced_words(text: str) -> list[str]:
+    """The words of ``text``, each with the spaces before it; one more space opens the text."""
+    return SPACED_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
 class Counter(dict):
-    """Number of tokens of each word, worked out when first asked for.
+    """Number of tokens of each word with its spaces, worked out when first asked for.
 
     Of equally good paths the one with the longer last piece wins, place by place. A character
     that no piece covers counts one token for each of its bytes.
@@ -50,8 +57,7 @@ class Counter(dict):
             self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
 
-    def __missing__(self, word: str) -> int:
-        text = SPACE + word
+    def __missing__(self, text: str) -> int:
         best, count = [0.0] + [float("-inf")] * len(text), [0] * (len(text) + 1)
         done = 0
         def close(to: int) -> None:
@@ -68,7 +74,7 @@ class Counter(dict):
         close(len(text))
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = count[-1]
+        self[text] = count[-1]
         return count[-1]
 
 
@@ -77,7 +83,7 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Counter(pieces)
         for batch in blocks(batches):
-            counts = [sum(map(words.__getitem__, t.split(" "))) if t else 0 for t in batch.column("text").to_pylist()]
+            counts = [sum(map(words.__getitem__, spaced_words(t or ""))) for t in batch.column("text").to_pylist()]
             yield batch.append_column("n_tokens", pa.array(counts, pa.int64()))
 
     kept = docs.drop("n_tokens")

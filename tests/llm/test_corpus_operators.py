@@ -149,11 +149,11 @@ def test_token_counts_match_the_library(spark, odd_texts):
     with open(path, "rb") as f:
         proto.ParseFromString(f.read())
     proto.trainer_spec.model_type = 1  # the same pieces as a unigram model
-    used = [p for p in proto.pieces if p.score > token_counts.UNUSED]
-    del proto.pieces[:]
-    proto.pieces.extend(used)
+    for p in proto.pieces:
+        p.score = max(p.score, -1e6)  # the library adds in single precision, which keeps no ranks next to -1e9
     model = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-    texts = [*[t for t in odd_texts if t != LONG], "Hello  world\tagain\n"]
+    spaced = ["in 2024 we sold 15 of 300", "def f():\n    return 1", "  a   b  ", " ", "x" + " " * 40 + "y 5", "▁ ▁a", "漢字 漢字 123 한국어"]
+    texts = [*[t for t in odd_texts if t != LONG], "Hello  world\tagain\n", *spaced]
     got = token_counts.count_tokens(docs_of(spark, texts), token_counts.load_pieces(path)).orderBy("doc_id").collect()
     assert [r.n_tokens for r in got] == [len(model.encode(t or "")) for t in texts]
 
