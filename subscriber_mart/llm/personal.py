@@ -35,12 +35,16 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 
 SPELLED = "|".join(DIGITS)
-AT = r"\s*[(\[{<]\s*at\s*[)\]}>]\s*"
-DOT = r"\s*[(\[{<]\s*dot\s*[)\]}>]\s*|\s+dot\s+"
-#: At least four spelled digits in a row; "at" between words only where a "dot" follows.
-DISGUISE = re.compile(rf"(?P<at>{AT}|\s+at\s+(?=[a-z0-9-]+(?:{DOT})))|(?P<dot>{DOT})|(?P<digits>\b(?:{SPELLED})(?:[\s-]+(?:{SPELLED})){{3,}}\b)", re.I)
-#: A quick test for texts that may hold a disguise.
-HINT = rf"(?i)[(\[{{<]\s*(at|dot)\s*[)\]}}>]|\sdot\s|\b({SPELLED})[\s-]+({SPELLED})\b|[\x{{200B}}-\x{{200D}}\x{{2060}}\x{{0370}}-\x{{04FF}}\x{{0501}}\x{{0660}}-\x{{0669}}\x{{06F0}}-\x{{06F9}}\x{{0966}}-\x{{096F}}\x{{FF01}}-\x{{FF5E}}]"
+AT = r"(?<!\s)\s*+[(\[{<]\s*+at\s*+[)\]}>]\s*+"
+DOT = r"(?<!\s)\s*+[(\[{<]\s*+dot\s*+[)\]}>]\s*+|(?<!\s)\s++dot\s++"
+#: White space of any script, as the quick test has to name it.
+GAP = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
+#: Plain e-mail addresses stay as they are. Spelled digits count alone or in a row; "at" between words only where a "dot" follows.
+DISGUISE = re.compile(rf"(?P<mail>(?<![\w.%+-])[\w.%+-]++@{DOMAIN.pattern})|(?P<at>{AT}|(?<!\s)\s++at\s++(?=[a-z0-9-]+(?:{DOT})))|(?P<dot>{DOT})|"
+                      rf"(?P<digits>\b(?:{SPELLED})(?:[\s-]+(?:{SPELLED}))*\b(?:(?<=plus)\s+(?=[0-9]))?)(?![\w.%+-]{{0,64}}@)", re.I)
+#: A quick test for texts that may hold a disguise. Spelled digits count next to a figure or to each other.
+HINT = (rf"(?i)[(\[{{<]{GAP}*(at|dot){GAP}*[)\]}}>]|{GAP}dot{GAP}|\b({SPELLED})({GAP}|[().-])+({SPELLED}|[0-9])|[0-9+]({GAP}|[().-])*({SPELLED})\b|"
+        r"[\x{200B}-\x{200D}\x{2060}\x{0370}-\x{04FF}\x{0501}\x{0660}-\x{0669}\x{06F0}-\x{06F9}\x{0966}-\x{096F}\x{FF01}-\x{FF5E}]")
 
 
 def luhn(digits: str) -> bool:
@@ -105,6 +109,8 @@ def normalise(text: str) -> tuple[str, list[int]]:
     text, at = "".join(read), [*at, len(text)]
     read, places, end = [], [], 0
     for m in DISGUISE.finditer(text):
+        if m["mail"]:
+            continue
         read.append(text[end:m.start()])
         places += at[end:m.start()]
         if m["digits"]:

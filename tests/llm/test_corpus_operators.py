@@ -98,6 +98,17 @@ def test_personal_data_plain_and_disguised(spark):
                      "plus one five five five zero one zero nine nine"]
 
 
+def personal_finds(spark, texts):
+    rows = personal.find_personal(docs_of(spark, texts)).orderBy("doc_id").collect()
+    return [[t[int(a):int(b)] for _, a, b in (x.split(":") for x in r.spans.split(",") if x)] for t, r in zip(texts, rows)]
+
+
+def test_short_groups_of_spelled_digits(spark):
+    made_up = ["one two seven dot zero dot zero dot one", "+1 202 five five five 0199", "plus 1 202 555 019 nine", "4111 1111 one one one one 1111", "10.0.0.one"]
+    prose = ["one of two dogs", "for one two.smith@example.com", "see jo@example.one two times"]
+    assert personal_finds(spark, made_up + prose) == [[t] for t in made_up] + [[], ["two.smith@example.com"], ["jo@example.one"]]
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [(i, " ".join(WORDS[(i * 7 + k * k) % 400] for k in range(30)), 1) for i in range(300)]
     bad = [(i + 300, " ".join([WORDS[i]] * 30), 0) for i in range(100)]
