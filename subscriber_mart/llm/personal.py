@@ -153,7 +153,7 @@ def find_personal(docs: DataFrame) -> DataFrame:
                 plain = identifiers(text)
                 every = plain
                 if hint:
-                    new = [x for x in disguised(text) if not any(x[0] == k and x[1] < b and a < x[2] for k, a, b in plain)]
+                    new = [x for x in disguised(text) if not any(x[0] == k and a <= x[1] and x[2] <= b for k, a, b in plain)]
                     every = sorted({*plain, *new})
                 rows.append((*[sum(x[0] == k for x in plain) for k in range(len(KINDS))], hashlib.sha256(listed(plain).encode()).hexdigest(), listed(every)))
             for name, column in zip(NAMES, zip(*rows)):

@@ -109,6 +109,11 @@ def test_short_groups_of_spelled_digits(spark):
     assert personal_finds(spark, made_up + prose) == [[t] for t in made_up] + [[], ["two.smith@example.com"], ["jo@example.one"]]
 
 
+def test_disguised_finds_longer_than_plain_ones(spark):
+    made_up = ["john (dot) smith@example.com", "+44 20 7946 zero nine five eight"]
+    assert personal_finds(spark, made_up) == [[made_up[0], "smith@example.com"], ["+44 20 7946", made_up[1]]]
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [(i, " ".join(WORDS[(i * 7 + k * k) % 400] for k in range(30)), 1) for i in range(300)]
     bad = [(i + 300, " ".join([WORDS[i]] * 30), 0) for i in range(100)]
