@@ -42,9 +42,10 @@ GAP = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
 #: Plain e-mail addresses stay as they are. Spelled digits count alone or in a row; "at" between words only where a "dot" follows.
 DISGUISE = re.compile(rf"(?P<mail>(?<![\w.%+-])[\w.%+-]++@{DOMAIN.pattern})|(?P<at>{AT}|(?<!\s)\s++at\s++(?=[a-z0-9-]+(?:{DOT})))|(?P<dot>{DOT})|"
                       rf"(?P<digits>\b(?:{SPELLED})(?:[\s-]+(?:{SPELLED}))*\b(?:(?<=plus)\s+(?=[0-9]))?)(?![\w.%+-]{{0,64}}@)", re.I)
-#: A quick test for texts that may hold a disguise. Spelled digits count next to a figure or to each other.
-HINT = (rf"(?i)[(\[{{<]{GAP}*(at|dot){GAP}*[)\]}}>]|{GAP}dot{GAP}|\b({SPELLED})({GAP}|[().-])+({SPELLED}|[0-9])|[0-9+]({GAP}|[().-])*({SPELLED})\b|"
-        r"[\x{200B}-\x{200D}\x{2060}\x{0370}-\x{04FF}\x{0501}\x{0660}-\x{0669}\x{06F0}-\x{06F9}\x{0966}-\x{096F}\x{FF01}-\x{FF5E}]")
+#: A quick test for texts that may hold a disguise: any character that may have a plain reading, or signs and
+#: digits in words. Spelled digits count next to a figure or to each other.
+HINT = (rf"[^\x{{00}}-\x{{FF}}\x{{2010}}-\x{{2027}}]|(?i)[(\[{{<]{GAP}*(at|dot){GAP}*[)\]}}>]|{GAP}dot{GAP}|"
+        rf"\b({SPELLED})({GAP}|[().-])+({SPELLED}|[0-9])|[0-9+]({GAP}|[().-])*({SPELLED})\b")
 
 
 def luhn(digits: str) -> bool:

@@ -114,6 +114,12 @@ def test_disguised_finds_longer_than_plain_ones(spark):
     assert personal_finds(spark, made_up) == [[made_up[0], "smith@example.com"], ["+44 20 7946", made_up[1]]]
 
 
+def test_digits_and_format_characters_of_all_scripts(spark):
+    made_up = ["".join(chr(zero + int(c)) if c.isdigit() else c for c in "10.0.0.25") for zero in (0x9E6, 0xE50, 0x1D7CE)]
+    made_up += [f"jo@exam{c}ple.com" for c in "\u200e\u200f\ufeff"] + ["+1 202\u200e 555 0199"]
+    assert [x[0] for x in personal_finds(spark, made_up)] == made_up
+
+
 def test_quality_separates_held_out_texts(spark):
     good = [(i, " ".join(WORDS[(i * 7 + k * k) % 400] for k in range(30)), 1) for i in range(300)]
     bad = [(i + 300, " ".join([WORDS[i]] * 30), 0) for i in range(100)]
