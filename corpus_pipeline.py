@@ -25,9 +25,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    copies = saved(near.near_duplicates(docs).filter("doc_id != component_id").select("doc_id"), "near-copies")
-    return docs.join(small(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest id of each group of near copies; one without an id only where no other has one.
+
+    Ids may repeat or be missing, so rows go by a key of their id and text, which exact copies no longer share.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    linked = saved(near.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("doc_id != component_id")
+                   .select(F.col("doc_id").alias("_key"), F.col("component_id").alias("_group")), "near-copies")
+    members = linked.union(linked.select("_group", "_group").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    kept = keyed.select("_key", "doc_id").join(small(members), "_key").groupBy("_group").agg(first.alias("_key"))
+    copies = saved(members.join(kept, "_key", "left_anti").select("_key"), "near-copies")
+    return keyed.join(small(copies), "_key", "left_anti").select(docs.columns)
 
 
 def drop_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from subscriber_mart.llm import archives, contamination, exact, language, mixing, near, personal, quality, secrets, token_counts
 from subscriber_mart.session import run_folder
 
@@ -75,6 +76,14 @@ def test_near_duplicates_of_a_large_group(spark):
     assert {r.component_id for r in near.near_duplicates(docs_of(spark, texts)).collect()} == {1}
 
 
+def test_near_copies_go_by_row(spark):
+    texts = [" ".join(WORDS[i:i + 100]) for i in (0, 150, 290)]
+    near_by = [t + " end" for t in texts]
+    rows = [(1, texts[0]), (2, near_by[0]), (2, texts[1]), (None, texts[2]), (None, near_by[2])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text in texts[:2]) for r in kept) == [(0, False), (1, True), (2, True)]
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("AKIA[A-Z]+") == [{"aki", "kia"}]
     assert secrets.trigram_query("[0-9a-f]{24,}") is None
