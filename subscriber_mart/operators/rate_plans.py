@@ -39,6 +39,27 @@ def plan_fees(feed: DataFrame, effective_on: _dt.date | None = None) -> DataFram
     return _latest(f).select("plan_id", F.col("monthly_fee").alias("plan_fee"))
 
 
+def plan_terms(feed: DataFrame) -> DataFrame:
+    """Each plan's terms over time: ``plan_version`` and ``plan_fee`` from ``valid_from`` until before
+    ``valid_to`` (NULL: until further notice).
+
+    On any day the greatest version in effect holds, as last restated (then at the greater fee).
+    """
+    started = feed.groupBy("plan_id", "effective_from").agg(F.max(F.struct("version", "loaded_at", "monthly_fee")).alias("_best"))
+    w = Window.partitionBy("plan_id").orderBy("effective_from")
+    holds = F.max("_best").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return started.select("plan_id", F.col("effective_from").alias("valid_from"), F.lead("effective_from").over(w).alias("valid_to"),
+                          holds["version"].alias("plan_version"), holds["monthly_fee"].alias("plan_fee"))
+
+
+def with_plan_terms(rows: DataFrame, terms: DataFrame, day_col: str = "data_dt") -> DataFrame:
+    """Adds the ``plan_version`` and ``plan_fee`` in effect on each row's day; NULL where there are none."""
+    terms = terms.withColumnRenamed("plan_id", "_plan")
+    day = rows[day_col]
+    held = (rows["plan_id"] == terms["_plan"]) & (day >= terms["valid_from"]) & (terms["valid_to"].isNull() | (day < terms["valid_to"]))
+    return rows.join(terms, held, "left").drop("_plan", "valid_from", "valid_to")
+
+
 def plan_changes(staged: DataFrame, fees: DataFrame, key: str = "subscriber_id", day_col: str = "snap_day") -> DataFrame:
     """Each staged row whose plan differs from the subscriber's plan on its previous day with a
     plan; a first sighting is no change. Old and new fees come from ``fees``."""

@@ -67,6 +67,12 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished; parts of a stopped one don't count."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def write_version(df: DataFrame, table_root: str, version: int) -> str:
     """Writes ``df`` as version ``version`` of a table and returns its folder.
 

@@ -5,6 +5,9 @@ file by default; its lines are first staged (ranked offers), then archived, and
 the file be retired from the inbox. ``foreachBatch`` runs at least once, so both writes replace whole
 partitions keyed by the drop file: a batch replayed after a failure rewrites the same rows
 instead of adding a second copy.
+
+A file stream knows files by their path, so it would skip the second of two drops under one name.
+``take_delivery`` is for such drops: it knows a file by what it holds.
 """
 
 from __future__ import annotations
@@ -18,10 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subscriber_mart.functions.files import parse_drop_name
 from subscriber_mart.operators.offers import stage_offers
-from subscriber_mart.sources.feeds import CSV_OPTIONS
+from subscriber_mart.sources import storage
+from subscriber_mart.sources.feeds import read_named
 
 STAGED_COLUMNS = ("drop_file", "drop_day", "subscriber_id", "offer_id", "score", "offer_rank")
 
+# What a file stream tells of each arriving file; its content is not read there.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def rank_drop(lines: DataFrame) -> DataFrame:
     """Ranked offers of drop files: best score per file, subscriber and offer, ranked per file
@@ -85,18 +92,46 @@ def consume_drops(
     checkpoint alone keeps them from being consumed again.
     """
     writer = writer or DropBatchWriter(staged_root, archive_root)
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS).option("maxFilesPerTrigger", files_per_batch)
+    # The stream only names the files; each batch reads its own, with columns matched by header name.
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
     if retire_to:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", retire_to)
-    lines = reader.csv(inbox)
+
+    def take(files: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in files.select("path").collect()]
+        if paths:
+            writer(read_named(files.sparkSession, paths, schema)[0], batch_id)
+
     return (
-        lines.writeStream.foreachBatch(writer)
+        reader.load(inbox).select("path").writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def take_delivery(spark: SparkSession, path: str, schema: T.StructType, roots: dict[str, str]) -> bool:
+    """Takes the drop file that now lies at ``path``, unless an earlier delivery held the same lines.
+
+    A new file is staged below ``roots["staged"]``, then archived with its day below ``roots["archive"]``,
+    and entered in the ledger at ``roots["ledger"]`` last. Every write replaces what an unfinished attempt
+    left, so a restart neither loses nor repeats anything. The ledger retires files: one entered there
+    is never taken again, and the next delivery may overwrite it. Returns whether the file was new.
+    """
+    sums = spark.read.text(path).selectExpr("count(*) as lines", "coalesce(sum(cast(xxhash64(value) as decimal(38,0))), 0) as hash").first()
+    content = f"{sums.lines}-{sums.hash}"
+    entry = storage.partition_path(roots["ledger"], "content", content)
+    new = not storage.is_written(spark, posixpath.join(entry, "taken=true"))
+    if new:
+        lines, (_, day, _) = read_named(spark, path, schema)[0], parse_drop_name(F.col("drop_file"))
+        rank_drop(lines).write.mode("overwrite").parquet(storage.partition_path(roots["staged"], "content", content))
+        lines.withColumn("archive_day", day).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("archive_day").parquet(
+            storage.partition_path(roots["archive"], "content", content))
+    delivered = spark.range(0, 1, 1, 1).select(F.lit(posixpath.basename(path)).alias("file_name"), F.lit(sums.lines).alias("lines"))
+    delivered.write.mode("overwrite" if new else "append").parquet(posixpath.join(entry, f"taken={str(new).lower()}"))
+    return new
+
+
 def staged_offers(spark: SparkSession, staged_root: str) -> DataFrame:
     """The staged offers of every consumed drop file."""
     schema = T.StructType(
