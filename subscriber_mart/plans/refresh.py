@@ -35,25 +35,32 @@ SCORE_MODELS = ("churn_v3", "upsell_v2", "collect_risk_v1")
 
 def checked_lines(lines: DataFrame, segment: str, delivered: F.Column) -> tuple[DataFrame, DataFrame]:
     """A segment's feedback lines of the ``delivered`` days as ``(valid, rejected with a reason)``. Each
-    feed's file is picked by its name and delivery day; the feeds are unioned."""
+    feed's file is picked by its name and delivery day."""
     own_name = F.col("file_name") == F.concat(F.col("feed"), F.lit("_"), F.date_format("delivery_dt", "yyyyMMdd"), F.lit(".csv"))
     picked = lines.filter(delivered & F.col("feed").isin(list(responses.SEGMENT_FEEDS[segment])) & own_name)
-    feeds = {f: picked.filter(F.col("feed") == f).drop("feed") for f in responses.SEGMENT_FEEDS[segment]}
-    valid, rejected = responses.validate_responses(responses.union_responses(feeds))
+    valid, rejected = responses.validate_responses(picked)
     return valid.select(*HISTORY_COLUMNS), rejected.select(*HISTORY_COLUMNS, "reason")
 
 
-def load_feedback_day(spark: SparkSession, lines: DataFrame, segment: str, day: _dt.date, paths: dict[str, str]) -> None:
-    """The daily feedback load of one delivery day.
+def append_feedback(spark: SparkSession, valid: DataFrame, segment: str, paths: dict[str, str]) -> None:
+    """Stages a day's valid lines in place of the segment's last ones (an empty day clears them) and
+    appends the response ids that the history has not seen; a rerun appends nothing.
 
-    Replaces that day's quarantine and the segment's staging (an empty day clears both) and appends
-    the response ids that the history has not seen; a rerun appends nothing.
+    The history is looked up by the ids staged. Spark knows the size of the staged files and sends a
+    usual day's ids to the history, so the history itself is not shuffled.
     """
-    valid, rejected = checked_lines(lines, segment, F.col("delivery_dt") == F.lit(day))
-    storage.reload_segment(rejected, paths["quarantine"], "delivery_dt", day)
     storage.reload_segment(valid, paths["staging"], "segment", segment)
+    staged_lines = spark.read.schema(valid.schema).parquet(storage.partition_path(paths["staging"], "segment", segment))
     hist = storage.read_parquet(spark, paths["history"], valid.schema)
-    storage.append_rows(responses.new_responses(valid, hist).select(*HISTORY_COLUMNS), paths["history"])
+    seen = hist.select("response_id").join(staged_lines.select("response_id"), "response_id", "left_semi")
+    storage.append_rows(responses.new_responses(staged_lines, seen).select(*HISTORY_COLUMNS), paths["history"])
+
+
+def load_feedback_day(spark: SparkSession, lines: DataFrame, segment: str, day: _dt.date, paths: dict[str, str]) -> None:
+    """The daily feedback load of one delivery day: its quarantine, staging and unseen responses."""
+    valid, rejected = checked_lines(lines, segment, F.col("delivery_dt") == F.lit(day))
+    storage.reload_segment(rejected, paths["quarantine"], "delivery_dt", day)
+    append_feedback(spark, valid, segment, paths)
 
 
 def backfill_feedback(lines: DataFrame, segment: str, before: _dt.date, paths: dict[str, str]) -> None:
@@ -66,7 +73,7 @@ def backfill_feedback(lines: DataFrame, segment: str, before: _dt.date, paths: d
 
 
 def feedback_paths(run: str) -> dict[str, str]:
-    return {k: posixpath.join(run, k) for k in ("quarantine", "staging", "history")}
+    return {k: posixpath.join(run, k) for k in ("quarantine", "delivered", "staging", "history")}
 
 
 def feedback_daily_load(spark: SparkSession, root: str, segment: str = "FIXED") -> DataFrame:
@@ -75,11 +82,15 @@ def feedback_daily_load(spark: SparkSession, root: str, segment: str = "FIXED")
     delivery."""
     lines = read_table(spark, root, "campaign_responses").select(*HISTORY_COLUMNS, "file_name")
     paths = feedback_paths(run_folder(spark, f"feedback_{segment.lower()}"))
+    # One pass checks all lines and lays them out by delivery day; each load then reads its own day.
+    valid, rejected = checked_lines(lines, segment, F.col("delivery_dt").isNotNull())
+    storage.land_table(rejected.hint("rebalance", "delivery_dt"), paths["quarantine"], "delivery_dt")
+    storage.land_table(valid.hint("rebalance", "delivery_dt"), paths["delivered"], "delivery_dt")
+    delivered = storage.read_parquet(spark, paths["delivered"], valid.schema).select(*HISTORY_COLUMNS)
     days = [r["delivery_dt"] for r in lines.select("delivery_dt").distinct().orderBy("delivery_dt").collect() if r["delivery_dt"] is not None]
     for day in days + days[-1:]:
-        load_feedback_day(spark, lines, segment, day, paths)
-    schema = T.StructType([lines.schema[c] for c in HISTORY_COLUMNS])
-    return storage.read_parquet(spark, paths["history"], schema).select(*HISTORY_COLUMNS)
+        append_feedback(spark, delivered.filter(F.col("delivery_dt") == F.lit(day)), segment, paths)
+    return storage.read_parquet(spark, paths["history"], valid.schema).select(*HISTORY_COLUMNS)
 
 
 def _publish(spark: SparkSession, mart_root: str, history_root: str, profile: DataFrame, segment: str, day: _dt.date) -> DataFrame:
