@@ -13,7 +13,7 @@ from subscriber_mart.operators.mart import upsert_subscribers
 from subscriber_mart.operators.staging import stage_subscribers
 from subscriber_mart.plans.common import AS_OF, sql_day_key, sql_upper
 from subscriber_mart.plans.loads import EVENT_COLUMNS
-from subscriber_mart.plans.profiles import PREPAID_CTE, land_mart, prepaid_profile, publish_segment
+from subscriber_mart.plans.profiles import PREPAID_CTE, prepaid_profile, publish_segment, start_mart
 from subscriber_mart.plans.refresh import backed_up, land_snapshot_day
 from subscriber_mart.session import run_folder
 from subscriber_mart.sources import storage
@@ -31,7 +31,7 @@ def refresh_prepaid(spark: SparkSession, root: str, store: str) -> DataFrame:
     at = {k: posixpath.join(store, k) for k in ("landing", "mart", "dimension", "status_history", "events", "offers", "backups")}
     day, profile = prepaid_profile(snap, read_table(spark, root, "recharge_events"), read_table(spark, root, "rate_plans"))
     land_snapshot_day(spark, root, at["landing"], "PREPAID", day)
-    land_mart(mart, at["mart"])
+    start_mart(spark, root, at["mart"])
     publish_segment(spark, at["mart"], profile, "PREPAID")
 
     columns = ("subscriber_id", "day", "segment", "status", "plan_id", "balance")

@@ -104,6 +104,12 @@ def land_mart(mart: DataFrame, mart_root: str) -> None:
     ).parquet(mart_root)
 
 
+def start_mart(spark: SparkSession, root: str, mart_root: str) -> None:
+    """Fills a new store with the mart as last published; one that has rows already keeps them."""
+    if not storage.is_written(spark, mart_root):
+        land_mart(read_table(spark, root, "mart_current"), mart_root)
+
+
 def prepaid_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Builds the PREPAID segment for the latest prepaid snapshot day and publishes it into the
     mart, replacing only that segment; returns the published PREPAID rows."""

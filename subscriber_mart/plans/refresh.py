@@ -1,4 +1,4 @@
-"""End-to-end refresh flows: feedback load, the three segment refreshes and the daily entry.
+"""End-to-end refresh flows: feedback load, fixed-line and postpaid refreshes.
 
 Each flow composes the operators and writes its outputs below a fresh run folder of the
 shared checkpoint root; the returned DataFrame is what the flow published, read back.
@@ -17,10 +17,8 @@ from subscriber_mart.functions.text import upper_code
 from subscriber_mart.operators import email, history, rate_plans, responses, scores
 from subscriber_mart.operators.enrichment import account_postpaid, assemble_profile
 from subscriber_mart.operators.mart import MART_COLUMNS, stamp_history, upsert_subscribers
-from subscriber_mart.operators.offers import stage_offers
-from subscriber_mart.plans.common import AS_OF, CUTOFF, NOW, STAGED_CTE, newest_staged_day, sql_upper, staged
-from subscriber_mart.plans.freshness import segment_refresh_decision
-from subscriber_mart.plans.profiles import churn_scores, land_mart, prepaid_profile
+from subscriber_mart.plans.common import AS_OF, STAGED_CTE, newest_staged_day, sql_upper, staged
+from subscriber_mart.plans.profiles import churn_scores, start_mart
 from subscriber_mart.plans.snapshots import with_snap_day
 from subscriber_mart.session import run_folder
 from subscriber_mart.sources import storage
@@ -93,7 +91,7 @@ def feedback_daily_load(spark: SparkSession, root: str, segment: str = "FIXED")
     return storage.read_parquet(spark, paths["history"], valid.schema).select(*HISTORY_COLUMNS)
 
 
-def _publish(spark: SparkSession, mart_root: str, history_root: str, profile: DataFrame, segment: str, day: _dt.date) -> DataFrame:
+def publish(spark: SparkSession, mart_root: str, history_root: str, profile: DataFrame, segment: str, day: _dt.date) -> DataFrame:
     """Publishes ``profile`` as ``segment`` (static overwrite of that segment) and keeps a dated
     history copy of the published rows; returns them."""
     storage.reload_segment(profile.withColumn("susc_mkt", F.lit(segment)), mart_root, "mart_segment", segment)
@@ -103,10 +101,10 @@ def _publish(spark: SparkSession, mart_root: str, history_root: str, profile: Da
     return published.drop("mart_segment")
 
 
-def _run_paths(spark: SparkSession, job: str, root: str) -> dict[str, str]:
+def run_paths(spark: SparkSession, job: str, root: str) -> dict[str, str]:
     run = run_folder(spark, job)
     paths = {k: posixpath.join(run, k) for k in ("landing", "mart", "mart_history", "side", "backups")}
-    land_mart(read_table(spark, root, "mart_current"), paths["mart"])
+    start_mart(spark, root, paths["mart"])
     return paths
 
 
@@ -145,14 +143,19 @@ def write_mail_engagement(spark: SparkSession, root: str, side: str) -> None:
     email.mail_engagement(read_table(spark, root, "email_activity")).write.mode("overwrite").parquet(posixpath.join(side, "mail_engagement"))
 
 
+def refresh_fixed(spark: SparkSession, root: str, paths: dict[str, str], as_of: _dt.date, up_to: _dt.date | None = None) -> tuple[_dt.date | None, DataFrame]:
+    """Publishes the FIXED mart below ``paths`` and writes who left beside it; returns its day and rows."""
+    day, profile = fixed_profile(spark, root, as_of, up_to)
+    history.detect_churn(staged(spark, root).filter(F.col("segment") == "FIXED")).write.mode("overwrite").parquet(posixpath.join(paths["side"], "churn"))
+    return day, publish(spark, paths["mart"], paths["mart_history"], profile, "FIXED", day or as_of)
+
+
 def fixed_line_refresh(spark: SparkSession, root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Daily fixed-line refresh: staged snapshot with contingency, postpaid account data, scores
     and responses, published as the FIXED mart; churn and mail engagement written alongside."""
-    paths = _run_paths(spark, "fixed_refresh", root)
-    day, profile = fixed_profile(spark, root, as_of)
-    history.detect_churn(staged(spark, root).filter(F.col("segment") == "FIXED")).write.parquet(posixpath.join(paths["side"], "churn"))
+    paths = run_paths(spark, "fixed_refresh", root)
     write_mail_engagement(spark, root, paths["side"])
-    return _publish(spark, paths["mart"], paths["mart_history"], profile, "FIXED", day or as_of)
+    return refresh_fixed(spark, root, paths, as_of)[1]
 
 
 def postpaid_profile(
@@ -175,11 +178,9 @@ def land_snapshot_day(spark: SparkSession, root: str, target: str, segment: str,
     storage.land_table(with_snap_day(rows).withColumn("landed_segment", F.lit(segment)), target, "landed_segment", "snap_day")
 
 
-def postpaid_campaign_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily postpaid refresh: load the newest feedback delivery into the accumulated response
-    history, assemble profiles, land their snapshot day, publish the POSTPAID mart and keep its
-    dated history copy; mail engagement written alongside."""
-    paths = _run_paths(spark, "postpaid_campaign", root)
+def refresh_postpaid(spark: SparkSession, root: str, paths: dict[str, str], up_to: _dt.date | None = None) -> tuple[_dt.date | None, DataFrame]:
+    """Loads the newest postpaid feedback into the response history, then lands and publishes the
+    POSTPAID mart with the valid responses of that history; returns its day and rows."""
     lines = read_table(spark, root, "campaign_responses").select(*HISTORY_COLUMNS, "file_name")
     fb = feedback_paths(posixpath.join(paths["side"], "feedback"))
     last = lines.filter(F.col("feed").isin(list(responses.SEGMENT_FEEDS["POSTPAID"]))).agg(F.max("delivery_dt")).first()[0]
@@ -187,10 +188,34 @@ def postpaid_campaign_refresh(spark: SparkSession, root: str) -> DataFrame:
         backfill_feedback(lines, "POSTPAID", last, fb)
         load_feedback_day(spark, lines, "POSTPAID", last, fb)
     schema = T.StructType([lines.schema[c] for c in HISTORY_COLUMNS])
-    day, profile = postpaid_profile(spark, root, storage.read_parquet(spark, fb["history"], schema))
+    day, profile = postpaid_profile(spark, root, storage.read_parquet(spark, fb["history"], schema), up_to)
     land_snapshot_day(spark, root, paths["landing"], "POSTPAID", day)
+    return day, publish(spark, paths["mart"], paths["mart_history"], profile, "POSTPAID", day or AS_OF)
+
+
+def postpaid_campaign_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Daily postpaid refresh: load the newest feedback delivery into the accumulated response
+    history, assemble profiles, land their snapshot day, publish the POSTPAID mart and keep its
+    dated history copy; mail engagement written alongside."""
+    paths = run_paths(spark, "postpaid_campaign", root)
     write_mail_engagement(spark, root, paths["side"])
-    return _publish(spark, paths["mart"], paths["mart_history"], profile, "POSTPAID", day or AS_OF)
+    return refresh_postpaid(spark, root, paths)[1]
+
+
+def postpaid_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables kept beside the POSTPAID mart: plan and subscriber dimensions, status and plan history."""
+    stg = staged(spark, root, ["account_id"]).filter(F.col("segment") == "POSTPAID")
+    feed = read_table(spark, root, "rate_plans")
+    current = read_table(spark, root, "mart_current").filter(upper_code("susc_mkt") == "POSTPAID").select(
+        "subscriber_id", F.col("data_dt").alias("day"), upper_code("susc_mkt").alias("segment"), "status", "plan_id", "balance", "published_at"
+    )
+    updates = stg.select("subscriber_id", F.col("snap_day").alias("day"), "segment", "status", "plan_id", "balance")
+    return {
+        "plan_dimension": rate_plans.plan_dimension(feed),
+        "subscriber_dimension": upsert_subscribers(current, updates).drop("published_at"),
+        "status_history": history.status_history(stg),
+        "plan_changes": rate_plans.plan_changes(stg, rate_plans.plan_fees(feed)),
+    }
 
 
 def backed_up(spark: SparkSession, root: str, target: str, table: str, day: _dt.date) -> int:
@@ -205,70 +230,21 @@ def postpaid_plan_refresh(spark: SparkSession, root: str, backup_day: _dt.date =
     """Postpaid refresh with rate plans: landed and staged snapshot, plan dimension, subscriber
     dimension upsert, status history and plan changes, publication with each line's plan, then
     backups. Returns one row per output with its row count."""
-    paths = _run_paths(spark, "postpaid_plans", root)
-    stg = staged(spark, root, ["account_id"]).filter(F.col("segment") == "POSTPAID")
-    feed = read_table(spark, root, "rate_plans")
-    dim = rate_plans.plan_dimension(feed)
-    current = read_table(spark, root, "mart_current").filter(upper_code("susc_mkt") == "POSTPAID").select(
-        "subscriber_id", F.col("data_dt").alias("day"), upper_code("susc_mkt").alias("segment"), "status", "plan_id", "balance", "published_at"
-    )
-    updates = stg.select("subscriber_id", F.col("snap_day").alias("day"), "segment", "status", "plan_id", "balance")
-    outputs = {
-        "plan_dimension": dim,
-        "subscriber_dimension": upsert_subscribers(current, updates).drop("published_at"),
-        "status_history": history.status_history(stg),
-        "plan_changes": rate_plans.plan_changes(stg, rate_plans.plan_fees(feed)),
-    }
+    paths = run_paths(spark, "postpaid_plans", root)
+    outputs = postpaid_tables(spark, root)
     for name, df in outputs.items():
         df.write.parquet(posixpath.join(paths["side"], name))
     day, rows = newest_staged_day(read_table(spark, root, "base_snapshot"), "POSTPAID")
     land_snapshot_day(spark, root, paths["landing"], "POSTPAID", day)
     base = rows.filter(F.col("segment") == "POSTPAID").select("subscriber_id", F.col("snap_day").alias("data_dt"), "status", "plan_id", "balance")
-    plans = dim.select("plan_id", "plan_name", F.col("monthly_fee").alias("plan_fee"), "data_gb")
-    published = _publish(spark, paths["mart"], paths["mart_history"], assemble_profile(base, [(plans, "plan_id", {})]), "POSTPAID", day or AS_OF)
+    plans = outputs["plan_dimension"].select("plan_id", "plan_name", F.col("monthly_fee").alias("plan_fee"), "data_gb")
+    published = publish(spark, paths["mart"], paths["mart_history"], assemble_profile(base, [(plans, "plan_id", {})]), "POSTPAID", day or AS_OF)
     counts = [(name, spark.read.parquet(posixpath.join(paths["side"], name)).count()) for name in outputs]
     counts.append(("published_postpaid", published.count()))
     counts += [(f"backup_{t}", backed_up(spark, root, paths["backups"], t, backup_day)) for t in ("base_snapshot", "rate_plans")]
     return spark.createDataFrame(counts, "output string, rows long")
 
 
-def daily_refresh_entry(spark: SparkSession, root: str, as_of: _dt.date = AS_OF, now: _dt.datetime = NOW, cutoff: str = CUTOFF) -> DataFrame:
-    """The daily entry point: decides per segment, runs the full, derived-only, wait or error
-    path and publishes, writing one run record per segment.
-
-    ``full`` lands the newest snapshot and rebuilds the segment's profile from it;
-    ``derived_only`` rebuilds the derived features for the day already published; ``wait`` and
-    ``error`` publish nothing. Mail engagement and, with PREPAID, ranked offers are side outputs.
-    """
-    decision = segment_refresh_decision(spark, root, as_of, now, cutoff).collect()
-    paths = _run_paths(spark, "daily_refresh", root)
-    records = []
-    for d in decision:
-        seg, action = d["segment"], d["action"]
-        published, data_dt = 0, None
-        if action in ("full", "derived_only"):
-            up_to = None if action == "full" else d["target_through"] or as_of
-            if action == "full":
-                land_snapshot_day(spark, root, paths["landing"], seg, d["source_through"])
-            if seg == "FIXED":
-                data_dt, profile = fixed_profile(spark, root, as_of, up_to)
-            elif seg == "POSTPAID":
-                data_dt, profile = postpaid_profile(spark, root, read_table(spark, root, "campaign_responses").select(*HISTORY_COLUMNS), up_to)
-            else:
-                tables = (read_table(spark, root, t) for t in ("base_snapshot", "recharge_events", "rate_plans"))
-                data_dt, profile = prepaid_profile(*tables, up_to=up_to)
-                stage_offers(read_table(spark, root, "offer_drops")).write.parquet(posixpath.join(paths["side"], "offers"))
-            if data_dt is not None:
-                published = _publish(spark, paths["mart"], paths["mart_history"], profile, seg, data_dt).count()
-        records.append((seg, d["status"], action, published, data_dt))
-    if any(r[3] for r in records):
-        write_mail_engagement(spark, root, paths["side"])
-    schema = "segment string, status int, action string, published_rows long, data_dt date"
-    log = spark.createDataFrame(records, schema).withColumn("run_day", F.lit(as_of))
-    storage.land_table(log, posixpath.join(paths["side"], "run_log"), "run_day")
-    return spark.read.parquet(posixpath.join(paths["side"], "run_log")).select("segment", "status", "action", "published_rows", "data_dt", "run_day")
-
-
 CONTINGENCY_EXPECTED_DAY_SQL = f"""
 WITH {STAGED_CTE},
 d AS (SELECT max(snap_day) AS day FROM staged WHERE segment = 'FIXED' AND snap_day <= DATE '2026-11-02')
