@@ -4,7 +4,9 @@ The probability of a word is that of its class, given the words before it, times
 of its class. A class holds the words whose last two bytes hash alike. The softmax over classes
 sums the weights of hashed features: the last word, the words two and three back (skips), and the
 classes of the last two words together.
-Tasks learn from their own part of the corpus by gradient updates, and their weights are averaged.
+Every shard of the corpus learns its own weights by gradient updates, and these are averaged. Shards hold
+about as much text each and are dealt by the texts themselves, so the model does not depend on the
+number of cores, and a lost task costs no more on a large corpus than on a small one.
 
 Counts of frequent words travel with the tasks: at most FREQUENT words can each have over
 1 / FREQUENT of all tokens. The others are joined to the documents by word.
@@ -29,6 +31,8 @@ FEATURES = 1 << 14
 STEP = 8192
 RATE = 0.15
 FREQUENT = 1 << 18
+#: Tokens in a shard, on average.
+SHARD_TOKENS = 6_000_000
 #: Rows of the weights that are averaged together.
 BAND = 512
 END = np.uint64(1)
@@ -100,10 +104,11 @@ def average(band: pa.Table) -> pa.Table:
     return pa.table({"band": band.column("band")[:1], "weights": pa.array([weights.astype(np.float32).tobytes()])})
 
 
-def train(docs: DataFrame) -> np.ndarray:
-    """Class weights learned from every text of ``docs``."""
-    tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
-    bands = map_texts(docs.select("text").coalesce(tasks), learn, "band long, weights binary, seen binary")
+def train(docs: DataFrame, total: int) -> np.ndarray:
+    """Class weights learned from every text of ``docs``, which have ``total`` tokens."""
+    keyed = docs.select("text", F.xxhash64("text").alias("_key"))
+    shards = keyed.repartition(-(-total // SHARD_TOKENS) or 1, "_key").sortWithinPartitions("_key").select("text")
+    bands = map_texts(shards, learn, "band long, weights binary, seen binary")
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     for r in bands.groupBy("band").applyInArrow(average, "band long, weights binary").collect():
         weights[r.band:r.band + BAND] = np.frombuffer(r.weights, np.float32).reshape(BAND, CLASSES)
@@ -149,7 +154,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     order = np.argsort(known)
     known, known_n = known[order], np.log10(frequent["n"].to_numpy(np.float64)[order] + 1)
     all_known = len(known) == sum(v for _, v in sizes.values())
-    weights = train(training)
+    weights = train(training, total)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
