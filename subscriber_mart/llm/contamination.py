@@ -25,8 +25,9 @@ from subscriber_mart.llm.words import blocks, hash_words, mix, runs, text_of
 EDITS = 0.2
 #: Words in a row that a quoted item keeps.
 RUN = 3
-#: Random walks, and places sampled from each. At EDITS a sample agrees with a chance of about 0.2.
-WALKS, PLACES = 32, 3
+#: Random walks, and places sampled from each over REACH times an item's length. At EDITS some sample agrees
+#: in 95 of 100 windows or more, in unrelated windows hardly ever.
+WALKS, PLACES, REACH = 32, 3, 1.6
 #: Characters of benchmark items that tasks hold at a time; more items take further passes.
 ITEM_CHARS = 50_000_000
 
@@ -36,22 +37,33 @@ def allowed_edits(words: int) -> int:
     return max(0, min(int(EDITS * words), words // RUN - 1))
 
 
-def embed(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def embed(windows: np.ndarray, sizes: np.ndarray, ended: int) -> np.ndarray:
     """Hashes of the places sampled from each window's random walks (windows x WALKS).
 
     A walk writes the word it stands on and then steps ahead or stays, as the word and the step's
-    number decide; rows of ``windows`` are padded with 0.
+    number decide; rows of ``windows`` are padded with 0. A sample with a place behind a walk's end says
+    nothing and is ``ended``; give items and windows different marks, so that they never agree there.
     """
     rows, seeds = np.arange(len(windows))[:, None], mix(np.arange(1, WALKS + 1).astype(np.uint64))
     at, out = np.zeros((len(windows), WALKS), np.int64), np.zeros((len(windows), WALKS), np.uint64)
     chance = np.random.default_rng(5).random((PLACES, WALKS))
-    sampled = (chance[None] * 3 * sizes[:, None, None]).astype(np.int64)
-    for step in range(3 * int(sizes.max(initial=0))):
-        word = np.where(at < sizes[:, None], windows[rows, np.minimum(at, windows.shape[1] - 1)], np.uint64(0))
+    sampled = (chance[None] * REACH * sizes[:, None, None]).astype(np.int64)
+    past = np.zeros(out.shape, bool)
+    for step in range(int(REACH * sizes.max(initial=0)) + 1):
+        inside = at < sizes[:, None]
+        word = np.where(inside, windows[rows, np.minimum(at, windows.shape[1] - 1)], np.uint64(0))
         for place in range(PLACES):
-            out = np.where(sampled[:, place] == step, mix(out + word + np.uint64(place + 1)), out)
+            here = sampled[:, place] == step
+            out = np.where(here, mix(out + word + np.uint64(place + 1)), out)
+            past |= here & ~inside
         at += (mix(word ^ (seeds + np.uint64(step))) & np.uint64(1)).astype(np.int64)
-    return out
+    return np.where(past, np.uint64(ended), out)
+
+
+def windows_at(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The words from each start, before its end, as rows of ``size`` padded with 0."""
+    place = starts[:, None] + np.arange(size)
+    return np.where(place < ends[:, None], words[np.minimum(place, len(words) - 1)], np.uint64(0))
 
 
 def best_quote(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -68,7 +80,8 @@ def mark_quotes(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Adds ``quotes`` to every row of ``docs``: the items (item_id, edits, first_word) that it quotes.
 
     Words are compared in lower case, over the whole text. A document without quotes has an
-    empty array; NULL texts and items count as empty; items under RUN words are left out.
+    empty array; NULL texts and items count as empty; items under RUN words are left out. Rows that
+    repeat are searched one by one, an empty table gives an empty one, a column ``quotes`` is replaced.
     """
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     portions = max(1, -(-size // ITEM_CHARS))
@@ -90,9 +103,11 @@ def finder(items: pa.Table):
     grams = grams[order]
     hint = np.zeros(1 << 16, bool)
     hint[grams >> np.uint64(48)] = True
-    padded = np.zeros((len(sizes), int(sizes.max(initial=1))), np.uint64)
-    padded[owner, np.arange(len(owner)) - words.first[owner]] = words.hashes
-    signed = embed(padded, sizes)
+    signed = np.zeros((len(sizes), WALKS), np.uint64)
+    by_size = np.argsort(sizes, kind="stable")
+    for part in np.split(by_size, np.searchsorted(sizes[by_size], 1 << np.arange(1, 31))):  # items of one part have similar lengths
+        if len(part) and sizes[part].max():
+            signed[part] = embed(windows_at(words.hashes, words.first[part], words.first[part + 1], int(sizes[part].max())), sizes[part], 0)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -106,20 +121,19 @@ def finder(items: pa.Table):
             doc = np.searchsorted(text.first, at, "right") - 1
             start = np.maximum(text.first[doc], at - (seed - words.first[item]))
             _, one = np.unique(np.stack([item, start, doc]), axis=1, return_index=True)
+            one = one[np.argsort(sizes[item[one]], kind="stable")]
             item, start, doc = item[one], start[one], doc[one]
             quotes = {}
             for k in range(0, len(item), 2000):
                 i, s, d = item[k:k + 2000], start[k:k + 2000], doc[k:k + 2000]
-                place = s[:, None] + np.arange(sizes[i].max())
-                limit = np.minimum(s + sizes[i], text.first[d + 1])[:, None]
-                windows = np.where(place < limit, text.hashes[np.minimum(place, len(text.hashes) - 1)], np.uint64(0))
-                near = (embed(windows, sizes[i]) == signed[i]).any(axis=1)
+                windows = windows_at(text.hashes, s, np.minimum(s + sizes[i], text.first[d + 1]), int(sizes[i].max()))
+                near = (embed(windows, sizes[i], 1) == signed[i]).any(axis=1)
                 for x, a, b in zip(i[near].tolist(), s[near].tolist(), d[near].tolist()):
                     most = allowed_edits(int(sizes[x]))
                     if quotes.get((b, x), (1,))[0] == 0:
                         continue
                     first = max(int(text.first[b]), a - most)
-                    edits, end = best_quote(padded[x, :sizes[x]], text.hashes[first:min(int(text.first[b + 1]), a + int(sizes[x]) + most)])
+                    edits, end = best_quote(words.hashes[words.first[x]:words.first[x + 1]], text.hashes[first:min(int(text.first[b + 1]), a + int(sizes[x]) + most)])
                     if edits <= most and edits < quotes.get((b, x), (most + 1,))[0]:
                         quotes[b, x] = edits, max(0, first + end - int(sizes[x]) - int(text.first[b]))
             column = batch.column("quotes")
