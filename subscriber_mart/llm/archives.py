@@ -30,6 +30,8 @@ from subscriber_mart.session import run_folder
 #: Payloads of fewer bytes are always stored in full.
 LEAST_BYTES = 100
 FRAME_BYTES = 1 << 20
+#: Frames that a task reads.
+TASK_FRAMES = 8
 #: Numbers that the seekable format fixes: the skippable frame's and the footer's magic number.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
@@ -119,7 +121,10 @@ def frame_places(file: pa.NativeFile) -> list[tuple[int, int]]:
 
 
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
-    """Reads the records that ``index`` lists, frame by frame, and describes each as a row."""
+    """Reads the records that ``index`` lists, frame by frame, and describes each as a row.
+
+    A task reads about TASK_FRAMES frames that lie together; an empty index gives no rows.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, inner = open_store(folder)
         held, file, places = None, None, []
@@ -135,7 +140,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found), kinds)],
                                                  names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    return index.repartition("bundle", "frame").mapInArrow(read, RECORD)
+    tasks = -(-index.count() // TASK_FRAMES) or 1  # a given number, as adaptive execution would merge these short rows
+    near = index.repartition(tasks, "bundle", F.floor(F.col("frame") / TASK_FRAMES)).sortWithinPartitions("bundle", "frame")
+    return near.mapInArrow(read, RECORD)
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
