@@ -36,7 +36,7 @@ DIGIT = re.compile("[0-9]")
 
 SPELLED = "|".join(DIGITS)
 AT = r"(?<!\s)\s*+[(\[{<]\s*+at\s*+[)\]}>]\s*+"
-DOT = r"(?<!\s)\s*+[(\[{<]\s*+dot\s*+[)\]}>]\s*+|(?<!\s)\s++dot\s++"
+DOT = r"(?<!\s)\s*+[(\[{<]\s*+(?:dot|\.)\s*+[)\]}>]\s*+|(?<!\s)\s++dot\s++"
 #: White space of any script, as the quick test has to name it.
 GAP = r"[\s\x0B\x1C-\x1F\x{85}\pZ]"
 #: Plain e-mail addresses stay as they are. Spelled digits count alone or in a row; "at" between words only where a "dot" follows.
@@ -44,7 +44,7 @@ DISGUISE = re.compile(rf"(?P<mail>(?<![\w.%+-])[\w.%+-]++@{DOMAIN.pattern})|(?P<
                       rf"(?P<digits>\b(?:{SPELLED})(?:[\s-]+(?:{SPELLED}))*\b(?:(?<=plus)\s+(?=[0-9]))?)(?![\w.%+-]{{0,64}}@)", re.I)
 #: A quick test for texts that may hold a disguise: any character that may have a plain reading, or signs and
 #: digits in words. Spelled digits count next to a figure or to each other.
-HINT = (rf"[^\x{{00}}-\x{{FF}}\x{{2010}}-\x{{2027}}]|(?i)[(\[{{<]{GAP}*(at|dot){GAP}*[)\]}}>]|{GAP}dot{GAP}|"
+HINT = (rf"\x{{AD}}|[0-9)][\x{{A0}}\x{{2010}}-\x{{2015}}][(0-9]|[^\x{{00}}-\x{{FF}}\x{{2010}}-\x{{2027}}]|(?i)[(\[{{<]{GAP}*(at|dot|\.){GAP}*[)\]}}>]|{GAP}dot{GAP}|"
         rf"\b({SPELLED})({GAP}|[().-])+({SPELLED}|[0-9])|[0-9+]({GAP}|[().-])*({SPELLED})\b")
 
 
@@ -88,7 +88,9 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
 def plain_letter(c: str) -> str:
     """The Latin letter, digit or sign that ``c`` looks like; nothing for characters without width."""
     if c < "Ā":
-        return c
+        return {"\xa0": " ", "\xad": ""}.get(c, c)
+    if "‐" <= c <= "―":
+        return "-"
     if c in LOOKALIKES:
         return LOOKALIKES[c]
     if "！" <= c <= "～":
@@ -141,7 +143,8 @@ def find_personal(docs: DataFrame) -> DataFrame:
 
     n_email, n_ip, n_card and n_phone count what is written plainly, and base_sha256 is the digest
     of these finds. ``spans`` lists them and the disguised ones as kind:start:end, by kind and
-    start; places count code points, the end is exclusive. NULL texts count as empty.
+    start; places count code points, the end is exclusive. NULL texts count as empty. Rows that repeat
+    are searched one by one, an empty table gives an empty one, columns with these names are replaced.
     """
     def listed(found: list) -> str:
         return ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in found)
