@@ -24,8 +24,9 @@ def mark_duplicates(docs: DataFrame, text: Column | None = None, keep: str = "sm
     empty. ``keep`` is ``smallest`` or ``largest``: the doc_id that stays. Adds keep_id,
     group_size, kept and text_sha256. All columns of ``docs`` stay. Of rows that repeat the kept
     doc_id one is kept; NULL ids only stay where a group has no other. An empty table gives an
-    empty one.
+    empty one. Columns of ``docs`` with the names of those added are replaced.
     """
+    docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
     if keep not in ("smallest", "largest"):
         raise ValueError("keep is 'smallest' or 'largest'")
     content = F.coalesce(F.col("text") if text is None else text, F.lit(""))

@@ -62,8 +62,9 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, budget_share: floa
 
     Documents without words take nothing; NULL is a source of its own; an empty table gives an
     empty one. Rows that repeat an id queue one after the other. The driver holds one row per
-    source.
+    source. Columns of ``docs`` with the names of those added are replaced.
     """
+    docs = docs.drop("source_size", "target", "taken")
     totals = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     sizes = {r.source: r["size"] for r in totals}
     if weights is None:

@@ -15,6 +15,7 @@ no group's pairs are ever written out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield mix(runs(words.hashes[lo:hi], hi - lo) + np.uint64(hi - lo)) if hi > lo else words.hashes[:0]
 
 
-def signatures(shingles: np.ndarray, level: int) -> tuple[np.ndarray, int]:
+def signatures(shingles: np.ndarray, level: int, single_up_to: float = SINGLE) -> tuple[np.ndarray, int]:
     """Signatures of a set at one size level, and how many of them may be frequent at most.
 
     Level L holds the pairs whose larger set has up to (100 / PERCENT)**L shingles. The last bit
@@ -60,7 +61,7 @@ def signatures(shingles: np.ndarray, level: int) -> tuple[np.ndarray, int]:
     """
     largest = (100 / PERCENT) ** level
     differ = int(2 * largest * (100 - PERCENT) / (100 + PERCENT))
-    single = largest < SINGLE
+    single = largest < single_up_to
     parts = 1 << 20 if single else max(SINGLE // 2, differ + 1)
     part = (shingles >> np.uint64(20)) % np.uint64(parts)
     keep = np.arange(len(part)) if single else np.flatnonzero(part < PARTS)
@@ -72,7 +73,7 @@ def signatures(shingles: np.ndarray, level: int) -> tuple[np.ndarray, int]:
     return (found & ~np.uint64(1)) | np.uint64(level & 1), spare
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def describe(batches: Iterator[pa.RecordBatch], single_up_to: float = SINGLE) -> Iterator[pa.RecordBatch]:
     """One row per document: its set's size and 128-bit digest, and its signatures."""
     row = TaskContext.get().partitionId() << 40
     for batch in blocks(batches):
@@ -82,7 +83,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             level = next(i for i in range(int(np.log(max(1, len(s))) / np.log(100 / PERCENT)), 200) if (100 / PERCENT) ** i >= len(s))
             spare = [0, 0]
             for at in (level, level + 1) if len(s) else ():
-                sig, spare[at & 1] = signatures(s, at)
+                sig, spare[at & 1] = signatures(s, at, single_up_to)
                 signed.append(sig)
             out["n"].append(len(s))
             out["set_a"].append(int(mix(s).sum(dtype=np.uint64).astype(np.int64)))
@@ -160,17 +161,18 @@ def cluster_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     return held.groupBy("root", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(forest, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, exact: bool = False) -> DataFrame:
     """Groups of documents that links of near-equal shingle sets connect.
 
     ``docs`` has doc_id and text. Returns doc_id, n_shingles and component_id (the smallest
     doc_id reachable, itself included) for every row. Texts without words have no shingles and
     link with nothing, not even each other. Rows that repeat an id keep their own results, except
     that a NULL id is never a component's id unless there is no other. An empty table gives an
-    empty one.
+    empty one. Large sets sign a sample of their parts, which misses one link in 10**7; with ``exact``
+    every shingle is a part of its own and signed, which misses none but takes many more signatures.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    rows = saved(map_texts(keyed, describe, "row long, doc_id long, text_key long, signatures array<long>, "
+    rows = saved(map_texts(keyed, partial(describe, single_up_to=np.inf if exact else SINGLE), "row long, doc_id long, text_key long, signatures array<long>, "
                                   "n long, set_a long, set_b long, spare_0 long, spare_1 long"), "near-rows")
     classes = saved(rows.filter("n > 0").groupBy("set_a", "set_b").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("low_id"), F.first("signatures").alias("signatures"),

@@ -110,8 +110,10 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
 
     Positions count code points and the end is exclusive. Every rule covers the whole text; NULL
     text counts as empty and holds nothing. Rows that share an id, or have none, share their
-    candidates and are verified one by one. An empty table gives an empty one.
+    candidates and are verified one by one. An empty table gives an empty one. A column ``secrets`` is
+    replaced.
     """
+    docs = docs.drop("secrets")
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern)) is not None}
     text = F.coalesce("text", F.lit(""))
     found = docs

@@ -6,8 +6,10 @@ import hashlib
 import math
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from subscriber_mart.llm import archives, contamination, exact, language, mixing, near, personal, quality, secrets, token_counts
@@ -193,3 +195,46 @@ def test_long_runs_take_linear_time():
     assert list(personal.emails("a" * 300_000 + "@")) == []
     assert personal.identifiers("1" * 300_000) == []
     assert len(contamination.hash_words(pa.array(["x" * 400_000 + " y"])).hashes) == 2
+
+
+def test_more_disguises(spark):
+    made_up = ["jo@exam­ple.com", "4111 1111 1111 1111", "4111‑1111–1111‑1111", "+1 202‑555‑0199", "10[.]0[.]0[.]1"]
+    assert [x[-1:] for x in personal_finds(spark, made_up)] == [[t] for t in made_up]
+
+
+def test_walks_find_edited_windows_and_tell_others_apart():
+    pick = np.random.default_rng(1)
+    for size in (10, 20, 40, 80):
+        items = pick.integers(1, 1 << 62, size=(300, size)).astype(np.uint64)
+        edited = np.zeros_like(items)
+        for i, row in enumerate(items.tolist()):
+            for _ in range(contamination.allowed_edits(size)):
+                at, kind = pick.integers(len(row)), pick.integers(3)
+                row[at:at + (kind != 1)] = [int(pick.integers(1 << 62))][:int(kind > 0)]
+            edited[i, :len(row[:size])] = row[:size]
+        sizes = np.full(300, size)
+        signed = contamination.embed(items, sizes, 0)
+        found = [(contamination.embed(x, sizes, 1) == signed).any(axis=1).mean() for x in (edited, np.roll(items, 1, axis=0))]
+        assert found[0] >= 0.9 and found[1] <= 0.1
+
+
+def test_exact_near_duplicates_sign_every_shingle(spark):
+    base = WORDS[:300]
+    texts = [" ".join(base), " ".join(base[:-20] + ["x"] * 20), " ".join(reversed(base))]
+    assert [r.component_id for r in near.near_duplicates(docs_of(spark, texts), exact=True).orderBy("doc_id").collect()] == [1, 1, 3]
+
+
+def test_columns_with_the_names_of_results_are_replaced(spark, odd_texts):
+    names = ("keep_id", "group_size", "kept", "text_sha256", "secrets", "source_size", "target", "taken", "size", "score", "quotes", "copies")
+    docs = docs_of(spark, odd_texts).withColumns({n: F.lit("mine") for n in names})
+    assert {r.keep_id for r in exact.mark_duplicates(docs).collect()} == {1, 2, 4, 6, 7}
+    assert all(r.secrets == [] for r in secrets.find_secrets(docs).collect())
+    assert mixing.mix_sources(docs.withColumn("size", F.length("text"))).count() == len(odd_texts)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {r.kept for r in kept.collect()} == {"mine"}
+
+
+def test_mix_keeps_the_figures_of_rows_that_share_an_id(spark):
+    docs = spark.createDataFrame([(1, "a " * 10, "s", "mine"), (1, "b " * 100, "s", "mine"), (2, None, "s", "mine")], "doc_id long, text string, source string, size string")
+    assert sorted((r.size, r.taken) for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == [(10, 20), (100, 100)]
