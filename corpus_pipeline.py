@@ -6,6 +6,8 @@ shared checkpoint folder and reads it back, so a lost executor never costs more
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +15,22 @@ from subscriber_mart.llm import contamination, exact, mixing, near, quality
 from subscriber_mart.llm.tables import saved, small, table, word_count
 
 
+def beside(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Applies ``stage`` with all columns but id and text packed away, so that none clashes with those it adds."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    kept = stage(docs.select("doc_id", "text", F.struct(*others).alias("_others")) if others else docs)
+    return kept.select([F.col(f"_others.`{c}`") if c in others else F.col(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects; it learns from all labels."""
     weights = quality.train(quality.labelled(spark, sf_dir, F.lit(False)))
-    return quality.score(docs, weights).filter(F.col("score") >= quality.GOOD).select(docs.columns)
+    return beside(docs, lambda own: quality.score(own, weights).filter(F.col("score") >= quality.GOOD))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return exact.mark_duplicates(docs, keep="largest").filter("kept").select(docs.columns)
+    return beside(docs, lambda own: exact.mark_duplicates(own, keep="largest").filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,15 +50,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that quote a benchmark item."""
-    return contamination.mark_quotes(docs, table(spark, sf_dir, "benchmark")).filter(F.size("quotes") == 0).select(docs.columns)
+    return beside(docs, lambda own: contamination.mark_quotes(own, table(spark, sf_dir, "benchmark")).filter(F.size("quotes") == 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with their words, how many the mix takes, and copies."""
-    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    taken = mixing.mix_sources(sizes).filter("taken > 0").groupBy("doc_id").agg(
+    """The documents that the mix takes, with their words (size), how many the mix takes (taken) and copies.
+
+    Columns of these names are replaced. Rows that share an id keep their own figures.
+    """
+    docs = docs.drop("size", "taken", "copies").withColumn("_row", F.xxhash64("doc_id", "text"))
+    sizes = saved(docs.select("doc_id", "_row", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    taken = mixing.mix_sources(sizes).filter("taken > 0").groupBy("_row").agg(
         F.max("size").alias("size"), F.max("taken").alias("taken")).withColumn("copies", (F.col("taken") / F.col("size")).cast("int"))
-    return docs.join(taken.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return docs.join(taken, "_row").drop("_row")
 
 
 STAGES = [
