@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscriber_mart.functions.checksum import table_checksum
-from subscriber_mart.plans import activity, campaigns, landing, refresh, snapshots
+from subscriber_mart.plans import activity, campaigns, daily, landing, snapshots
 from subscriber_mart.session import checkpoint_root
 from subscriber_mart.sources import feeds, storage
 from subscriber_mart.streaming import events
@@ -194,7 +194,7 @@ def test_checksum_sees_a_value_that_changes_columns(spark):
 
 
 def test_daily_refresh_keeps_every_segment(spark, tiny):
-    done = {r.segment: r.published_rows for r in refresh.daily_refresh_entry(spark, tiny).collect() if r.action in ("full", "derived_only")}
+    done = {r.segment: r.published_rows for r in daily.daily_refresh_entry(spark, tiny).collect() if r.action in ("full", "derived_only")}
     runs = os.path.join(checkpoint_root(spark).removeprefix("file:"), "runs")
     newest = max((d for d in os.listdir(runs) if d.startswith("daily_refresh-")), key=lambda d: os.path.getmtime(os.path.join(runs, d)))
     kept = {r.mart_segment: r["count"] for r in spark.read.parquet(os.path.join(runs, newest, "mart_history")).groupBy("mart_segment").count().collect()}
