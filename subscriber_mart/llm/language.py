@@ -105,8 +105,8 @@ def average(band: pa.Table) -> pa.Table:
 
 
 def train(docs: DataFrame, total: int) -> np.ndarray:
-    """Class weights learned from every text of ``docs``, which have ``total`` tokens."""
-    keyed = docs.select("text", F.xxhash64("text").alias("_key"))
+    """Class weights learned from every text of ``docs`` (doc_id, text), which have ``total`` tokens."""
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("_key"))
     shards = keyed.repartition(-(-total // SHARD_TOKENS) or 1, "_key").sortWithinPartitions("_key").select("text")
     bands = map_texts(shards, learn, "band long, weights binary, seen binary")
     weights = np.zeros((FEATURES, CLASSES), np.float32)
@@ -142,7 +142,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     of their class. Rows that repeat an id are scored one by one; an empty table gives an empty one.
     """
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = marked.filter("not held_out").select("text")
+    training = marked.filter("not held_out").select("doc_id", "text")
     counts = saved(map_texts(training, count_words, "word long, class int, n long")
                    .groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "word-counts")
     sizes = {r["class"]: (r.n, r.words) for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
