@@ -30,7 +30,7 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 #: Bits of the map of frequent phrases, and bits that one row holds while it is put together.
 FILTER_BITS, BAND_BITS = 1 << 25, 1 << 15
 #: Occurrences that a task counts at a time.
-HELD = 3_000_000
+HELD = 1_500_000
 PLACES = "ids array<long>, follows array<boolean>"
 
 _folded = np.arange(256, dtype=np.uint8)
