@@ -27,7 +27,7 @@ EDITS = 0.2
 RUN = 3
 #: Random walks, and places sampled from each over REACH times an item's length. At EDITS some sample agrees
 #: in 95 of 100 windows or more, in unrelated windows hardly ever.
-WALKS, PLACES, REACH = 32, 3, 1.6
+WALKS, PLACES, REACH = 64, 3, 1.6
 #: Characters of benchmark items that tasks hold at a time; more items take further passes.
 ITEM_CHARS = 50_000_000
 
