@@ -16,11 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.tables import saved, table
+from subscriber_mart.llm.tables import saved, small, table
 
 BREAK = "\0"
 #: Rules whose expression has more literal readings than this scan every document.
 MAX_READINGS = 64
+#: Matches of one text whose places are listed together.
+RUN = 256
 
 
 class Rule(NamedTuple):
@@ -95,13 +97,21 @@ def spans(text: Column, rule: Rule, rank: int) -> Column:
     steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
+    state = lambda at, found: F.struct(at.alias("at"), found.alias("spans"))
+    def step(held: Column, x: Column) -> Column:
+        start = held["at"] + F.length(x["gap"])
         end = start + F.length(x["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        return F.when(x["match"].isNull(), state).otherwise(F.struct(end.alias("at"), F.when(
-            F.length(x["part"]) >= rule.least, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans")))
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+        return F.when(x["match"].isNull(), held).otherwise(state(end, F.when(
+            F.length(x["part"]) >= rule.least, F.array_append(held["spans"], span)).otherwise(held["spans"])))
+    # Appending copies the list, so spans are gathered in runs of RUN matches, and then the runs.
+    runs = F.array().cast("array<array<struct<start:int,rank:int,end:int>>>")
+    def gathered(steps: Column) -> Column:
+        def run(held: Column, first: Column) -> Column:
+            more = F.aggregate(F.slice(steps, first, RUN), state(held["at"], none), step)
+            return F.aggregate(F.array(more), held, lambda h, m: state(m["at"], F.array_append(h["spans"], m["spans"])))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(RUN)), state(F.lit(0), runs), run)["spans"])
+    found = F.transform(F.array(steps), gathered)[0]  # the text is searched once, not for every run
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
@@ -120,7 +130,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     if queries:
         index = build_index(docs, sorted({t for q in queries.values() for s in q for t in s}))
         asked = candidates(index, queries).withColumnRenamed("doc_id", "_id").withColumnRenamed("kinds", "_kinds")
-        found = docs.join(asked.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+        found = docs.join(small(saved(asked, "secret-candidates")), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     per_rule = [F.when(F.array_contains("_kinds", r.kind), spans(text, r, i)).otherwise(none) if r.kind in queries else spans(text, r, i)
                 for i, r in enumerate(rules)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import hashlib
 import math
 import os
@@ -92,6 +93,15 @@ def test_trigram_queries():
     assert {"tok", "oke", "ken"} in secrets.trigram_query("(token|se?cret)[=:]")
 
 
+def test_many_secrets_in_one_text_keep_their_places(spark):
+    # Keys made up for the test, some of them too short to count.
+    made_up = "é" + "".join(f" token={'k' * (i % 9)}{i} {'0f' * (8 + i % 7)}," for i in range(1100))
+    want = [("assign", *m.span()) for m in re.finditer(r"token=([A-Za-z0-9+/_.=-]+)", made_up) if len(m[1]) >= 6]
+    want += [("hex", *m.span()) for m in re.finditer("[0-9a-f]{24,}", made_up)]
+    got = secrets.find_secrets(docs_of(spark, [made_up, "plain"])).orderBy("doc_id").first().secrets
+    assert len(want) > 1000 and [tuple(s) for s in got] == sorted(want, key=lambda s: s[1])
+
+
 def test_secrets_have_exact_places(spark):
     made_up = "é token=abc password: 'hunter2hunter2' AKIA" + "Z" * 16 + " secret=token: abcdefgh " + "0f" * 13
     got = secrets.find_secrets(docs_of(spark, [made_up, None, ""])).orderBy("doc_id").collect()
