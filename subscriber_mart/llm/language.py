@@ -26,7 +26,10 @@ from subscriber_mart.llm.tables import map_texts, saved, table
 from subscriber_mart.llm.words import blocks, hash_words, mix
 
 CLASSES = 32
-FEATURES = 1 << 14
+#: Feature rows for up to SMALL_VOCABULARY distinct words. For sixteen times the words there are twice the rows: every
+#: shard sends its weights to be averaged, which has to stay small next to its text.
+FEATURES = 1 << 15
+SMALL_VOCABULARY = 1 << 18
 #: Tokens that one gradient update covers.
 STEP = 8192
 RATE = 0.15
@@ -48,13 +51,19 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, classes, words.first + np.arange(len(words.first))
 
 
-def features(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def feature_rows(words: int) -> int:
+    """Feature rows for a corpus of so many distinct words, a power of two."""
+    times = -(-words // SMALL_VOCABULARY)
+    return FEATURES << -(-max(0, times - 1).bit_length() // 4)
+
+
+def features(hashes: np.ndarray, classes: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
     """Four feature rows for each token, from the three tokens before it in its text."""
     place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
     back = [np.where(place >= i, np.roll(hashes, i), np.uint64(0)) for i in (1, 2, 3)]
     pair = np.where(place >= 1, np.roll(classes, 1), 0) * np.uint64(CLASSES) + np.where(place >= 2, np.roll(classes, 2), 0)
     found = np.stack([mix(x + np.uint64(i << 32)) for i, x in enumerate([*back, pair + np.uint64(1)])], axis=1)
-    return (found % np.uint64(FEATURES)).astype(np.uint16)
+    return (found % np.uint64(size)).astype(np.uint16 if size <= 1 << 16 else np.uint32)
 
 
 def class_odds(weights: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,14 +79,14 @@ def own_odds(weights: np.ndarray, found: np.ndarray, own: np.ndarray) -> np.ndar
     return logits[np.arange(len(own)), own] - np.log(odds.sum(axis=1))
 
 
-def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def learn(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Weights after one pass of gradient updates, in bands, with how often each feature was seen."""
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    squares = np.full((FEATURES, 1), 1e-3, np.float32)
-    seen = np.zeros(FEATURES, np.float32)
+    weights = np.zeros((size, CLASSES), np.float32)
+    squares = np.full((size, 1), 1e-3, np.float32)
+    seen = np.zeros(size, np.float32)
     for batch in blocks(batches):
         hashes, classes, first = tokens(batch.column("text"))
-        found = features(hashes, classes, first)
+        found = features(hashes, classes, first, size)
         for lo in range(0, len(hashes), STEP):
             rows, own = found[lo:lo + STEP], classes[lo:lo + STEP]
             slope, _ = class_odds(weights, rows)
@@ -91,7 +100,7 @@ def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             squares[at] += (step * step).mean(axis=1, keepdims=True)
             weights[at] -= RATE * step / np.sqrt(squares[at])
             seen[at] += np.diff(np.append(starts, len(flat)))
-    for lo in range(0, FEATURES, BAND):
+    for lo in range(0, size, BAND):
         part = slice(lo, lo + BAND)
         if seen[part].any():
             yield pa.RecordBatch.from_pydict({"band": [lo], "weights": [(weights[part] * seen[part, None]).tobytes()], "seen": [seen[part].tobytes()]})
@@ -104,12 +113,12 @@ def average(band: pa.Table) -> pa.Table:
     return pa.table({"band": band.column("band")[:1], "weights": pa.array([weights.astype(np.float32).tobytes()])})
 
 
-def train(docs: DataFrame, total: int) -> np.ndarray:
-    """Class weights learned from every text of ``docs`` (doc_id, text), which have ``total`` tokens."""
+def train(docs: DataFrame, total: int, size: int) -> np.ndarray:
+    """Class weights of ``size`` features learned from every text of ``docs`` (doc_id, text), which have ``total`` tokens."""
     keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("_key"))
     shards = keyed.repartition(-(-total // SHARD_TOKENS) or 1, "_key").sortWithinPartitions("_key").select("text")
-    bands = map_texts(shards, learn, "band long, weights binary, seen binary")
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
+    bands = map_texts(shards, lambda batches: learn(batches, size), "band long, weights binary, seen binary")
+    weights = np.zeros((size, CLASSES), np.float32)
     for r in bands.groupBy("band").applyInArrow(average, "band long, weights binary").collect():
         weights[r.band:r.band + BAND] = np.frombuffer(r.weights, np.float32).reshape(BAND, CLASSES)
     return weights
@@ -154,13 +163,13 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     order = np.argsort(known)
     known, known_n = known[order], np.log10(frequent["n"].to_numpy(np.float64)[order] + 1)
     all_known = len(known) == sum(v for _, v in sizes.values())
-    weights = train(training, total)
+    weights = train(training, total, feature_rows(sum(v for _, v in sizes.values())))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in blocks(batches):
             hashes, classes, first = tokens(batch.column("text"))
-            found = features(hashes, classes, first)
+            found = features(hashes, classes, first, len(weights))
             odds = np.concatenate([own_odds(weights, found[i:i + STEP], classes[i:i + STEP]) for i in range(0, len(hashes), STEP)])
             distinct, of = np.unique(hashes, return_inverse=True)
             at = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))

@@ -93,6 +93,11 @@ def test_trigram_queries():
     assert {"tok", "oke", "ken"} in secrets.trigram_query("(token|se?cret)[=:]")
 
 
+def test_the_language_model_grows_with_the_distinct_words():
+    small = language.SMALL_VOCABULARY
+    assert [language.feature_rows(n) // language.FEATURES for n in (0, 1, small, small + 1, 16 * small, 16 * small + 1, 256 * small)] == [1, 1, 1, 2, 2, 4, 4]
+
+
 def test_many_secrets_in_one_text_keep_their_places(spark):
     # Keys made up for the test, some of them too short to count.
     made_up = "é" + "".join(f" token={'k' * (i % 9)}{i} {'0f' * (8 + i % 7)}," for i in range(1100))
