@@ -28,7 +28,7 @@ from subscriber_mart.llm.words import blocks, hash_words, mix
 CLASSES = 32
 #: Feature rows for up to SMALL_VOCABULARY distinct words. For sixteen times the words there are twice the rows: every
 #: shard sends its weights to be averaged, which has to stay small next to its text.
-FEATURES = 1 << 15
+FEATURES = 1 << 14
 SMALL_VOCABULARY = 1 << 18
 #: Tokens that one gradient update covers.
 STEP = 8192
@@ -103,13 +103,17 @@ def learn(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     for lo in range(0, size, BAND):
         part = slice(lo, lo + BAND)
         if seen[part].any():
-            yield pa.RecordBatch.from_pydict({"band": [lo], "weights": [(weights[part] * seen[part, None]).tobytes()], "seen": [seen[part].tobytes()]})
+            yield pa.RecordBatch.from_pydict({"band": [lo], "weights": [weights[part].astype(np.float16).tobytes()], "seen": [seen[part].tobytes()]})
 
 
 def average(band: pa.Table) -> pa.Table:
     """One band's weights over all tasks; each task counts by how often it saw the feature."""
-    total = lambda name: sum(np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in band.column(name))
-    weights = total("weights").reshape(BAND, CLASSES) / np.maximum(1, total("seen"))[:, None]
+    weights, total = np.zeros((BAND, CLASSES)), np.zeros((BAND, 1))
+    for own, seen in zip(band.column("weights"), band.column("seen")):
+        times = np.frombuffer(seen.as_buffer(), np.float32).astype(np.float64)[:, None]
+        weights += times * np.frombuffer(own.as_buffer(), np.float16).reshape(BAND, CLASSES)
+        total += times
+    weights /= np.maximum(1, total)
     return pa.table({"band": band.column("band")[:1], "weights": pa.array([weights.astype(np.float32).tobytes()])})
 
 
