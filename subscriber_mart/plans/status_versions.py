@@ -40,7 +40,8 @@ def merge_load(open_runs: DataFrame, new: DataFrame, before: DataFrame) -> DataF
     """
     brought = new.groupBy("subscriber_id").agg(
         F.min("snap_day").alias("_day"), (F.min("snap_day") == F.max("snap_day")).alias("_single"), F.min(best_row())["status"].alias("_status"))
-    both = open_runs.join(brought, "subscriber_id", "full")
+    # Both sides grow with the subscribers: a merge join never gathers the open intervals on the driver to broadcast them.
+    both = open_runs.hint("merge").join(brought, "subscriber_id", "full")
     plain = F.col("_day").isNull() | (F.col("_single") & (F.col("last_day").isNull() | (F.col("_day") > F.col("last_day"))))
     ends = F.col("_day").isNotNull() & F.col("last_day").isNotNull() & ~F.col("status").eqNullSafe(F.col("_status"))
     starts = F.col("_day").isNotNull() & (F.col("last_day").isNull() | ends)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 from decimal import Decimal
 
 import pytest
 
 from subscriber_mart.plans import loads, profiles, snapshots
+from subscriber_mart.plans.status_versions import merge_load
 from subscriber_mart.streaming import events
 
 
@@ -123,3 +125,19 @@ def test_recharge_stream_counts_a_late_file_and_sets_late_rows_aside(spark):
     assert rows(events.recharge_daily_totals(spark.read.parquet(counted))) == [
         (day(1), "APP", 2, Decimal("7.00"), 2), (day(1), "UNKNOWN", 1, Decimal("3.00"), 1)]
     assert [r.recharge_id for r in spark.read.parquet(late).collect()] == [2]
+
+
+def test_a_load_merges_without_gathering_the_open_intervals(spark, tmp_path, capsys):
+    day = lambda n: dt.date(2026, 10, n)
+    schema = "subscriber_id long, snap_day date, status string, loaded_at timestamp"
+    open_runs = spark.createDataFrame([(1, "A", day(1), day(2)), (2, "A", day(1), day(2)), (3, "B", day(1), day(1))], "subscriber_id long, status string, valid_from date, last_day date")
+    before = spark.createDataFrame([(1, day(1), "A", at(10, 1)), (1, day(2), "A", at(10, 2)), (2, day(1), "A", at(10, 1)), (2, day(2), "A", at(10, 2)), (3, day(1), "B", at(10, 1))], schema)
+    new = spark.createDataFrame([(1, day(3), "B", at(10, 3)), (2, day(2), "B", at(10, 3))], schema)  # a new day, and a correction
+    open_runs.write.parquet(stored := str(tmp_path / "open"))
+    merged = merge_load(spark.read.parquet(stored), new, before)
+    merged.explain()
+    assert not re.search("BroadcastHashJoin.*Outer", capsys.readouterr().out)
+    assert {tuple(r) for r in merged.collect()} == {
+        ("open", 1, "B", day(3), None, day(3)), ("held", 1, "B", day(3), None, None), ("gone", 1, "A", day(1), None, None), ("held", 1, "A", day(1), day(3), None),
+        ("open", 2, "B", day(2), None, day(2)), ("held", 2, "B", day(2), None, day(2)), ("gone", 2, "A", day(1), None, None), ("held", 2, "A", day(1), day(2), day(2)),
+        ("open", 3, "B", day(1), None, day(1))}
