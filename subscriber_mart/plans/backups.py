@@ -25,7 +25,7 @@ def replay_backups(spark: SparkSession, rows: DataFrame, root: str, name: str, k
     are sums over loads, found in one pass; the driver holds one per partition and load date.
     """
     source = posixpath.join(root, "source", name)
-    storage.land_table(rows.hint("rebalance", key), source, key)
+    storage.land_table(rows.hint("rebalance", key), source, key, dense=True)
     laid_out = spark.read.schema(rows.schema).parquet(source).select(rows.columns)
     loads: dict[_dt.date, list] = {}
     for r in table_checksum(laid_out, {"part": F.col(key), "load": F.to_date("loaded_at")}).collect():

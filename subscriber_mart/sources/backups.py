@@ -58,7 +58,7 @@ class PartitionBackup:
         changed = sorted(k for k, found in sums.items() if self.held.get(k) != found)
         if not changed:
             return []
-        storage.land_table(source.filter(F.col(self.key).isin(changed)), self.copies, self.key)
+        storage.land_table(source.filter(F.col(self.key).isin(changed)), self.copies, self.key, dense=True)
         copied = partition_sums(self.copy(source.schema, changed), self.key)
         wrong = [k for k in changed if copied.get(k) != sums[k]]
         if wrong:

@@ -68,6 +68,17 @@ def test_a_run_that_stopped_before_its_log_is_made_up_for(spark, root):
     assert backup.run(source, DAY) == [20261001] and backup.log().count() == 1
 
 
+def test_copies_take_less_room_than_a_plain_write(spark, root):
+    # Rising ids, and times made up for the test that don't repeat.
+    source = spark.range(100_000).selectExpr("id", "20261001 AS day_key", "timestamp_micros(1790000000000000 + pmod(xxhash64(id), 86400000000)) :: timestamp_ntz AS at").coalesce(1)
+    backup = PartitionBackup(spark, root, "t", "day_key")
+    backup.run(source, DAY)
+    source.write.partitionBy("day_key").parquet(plain := os.path.join(root, "plain"))
+    size = lambda folder: sum(os.path.getsize(f) for f in glob.glob(os.path.join(folder, "day_key=*", "*.parquet")))
+    assert 0 < size(backup.copies) < 0.7 * size(plain)
+    assert backup.damaged(source.schema) == []
+
+
 def test_an_empty_table_copies_nothing(spark, root):
     backup = PartitionBackup(spark, root, "t", "day_key")
     assert backup.run(rows(spark, []), DAY) == [] and backup.log().count() == 0
